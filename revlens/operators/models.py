@@ -165,7 +165,8 @@ def train_logistic_regression(
     ngram_max: int = 1,
     doc_col: str = "clean_doc",
     max_iter: int = 1000,
-    tol: float = 1e-10,
+    tol: float = 1e-9,
+    rows_per_partition: int = 20000,
 ) -> tuple[DataFrame, float]:
     """Class-balanced L2 logistic regression with an unpenalised intercept.
 
@@ -182,8 +183,15 @@ def train_logistic_regression(
     data = vectors.join(F.broadcast(weights.select(label_col, F.col("weight").alias("_w"))), label_col).select(
         F.col(label_col).cast("double").alias("label"), "features", "_w"
     )
-    data = data.repartition(max(1, data.sparkSession.sparkContext.defaultParallelism)).cache()
-    weight_sum = float(data.agg(F.sum("_w")).first()[0])
+    # Each optimiser iteration is one distributed pass; size partitions to the
+    # data so small inputs do not pay per-task overhead on every iteration.
+    counts = {r[label_col]: r["n_rows"] for r in weights.collect()}
+    n_rows = sum(counts.values())
+    parallelism = data.sparkSession.sparkContext.defaultParallelism
+    n_parts = max(1, min(parallelism, -(-n_rows // rows_per_partition)))
+    data = data.repartition(n_parts).cache()
+    # Balanced weights sum to the row count.
+    weight_sum = float(n_rows)
     lr = LogisticRegression(
         featuresCol="features",
         labelCol="label",
