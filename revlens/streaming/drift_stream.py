@@ -82,10 +82,10 @@ def tag_summary_from_state(state: DataFrame) -> DataFrame:
     return tagged.select(
         "traffic_batch",
         F.col("n").cast("bigint").alias("requests"),
-        (F.col("w") / F.col("n")).cast("double").alias("mean_words"),
-        (F.col("o") / F.col("n")).cast("double").alias("mean_oov"),
-        (F.col("c") / F.col("n")).cast("double").alias("mean_confidence"),
-        (F.col("p") / F.col("n")).cast("double").alias("mean_p_positive"),
+        (F.col("w").cast("double") / F.col("n")).alias("mean_words"),
+        (F.col("o").cast("double") / F.col("n")).alias("mean_oov"),
+        (F.col("c").cast("double") / F.col("n")).alias("mean_confidence"),
+        (F.col("p").cast("double") / F.col("n")).alias("mean_p_positive"),
     )
 
 
