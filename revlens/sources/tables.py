@@ -8,9 +8,28 @@ from pyspark.sql import functions as F
 from revlens.sources import schemas
 
 
+# Tables whose rows carry free text; cleaning and tokenising them is the
+# heaviest per-row work in the library.
+TEXT_TABLES = ("product_reviews", "labelled_sentences", "review_requests", "prediction_log", "acceptance_cases")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session's
+    parallelism (for example one large row group) over all cores.
+
+    Large inputs already scan as many partitions, so this is a no-op there;
+    only planning metadata is consulted, nothing is executed.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in TEXT_TABLES else df
 
 
 def read_reviews_csv(spark: SparkSession, path: str, literal: bool = True, multi_line: bool = True) -> DataFrame:
