@@ -55,7 +55,9 @@ def load_production_model(models: DataFrame, model_terms: DataFrame) -> LinearMo
         .groupBy("term")
         .agg(F.first("idf").alias("idf"), F.first("weight").alias("weight"))
     )
-    n_terms = int(meta["vocab_size"]) if meta["vocab_size"] is not None else None
+    # The broadcast decision needs a proven size, so the terms are counted
+    # rather than trusting the recorded vocabulary size.
+    n_terms = terms.count()
     return LinearModel(terms, float(meta["intercept"]), int(meta["ngram_max"]), n_terms, version, meta["model_type"])
 
 

@@ -33,6 +33,13 @@ SIGNALS = (
 )
 
 
+def exact_mean(col: str, scale: int = 4) -> Column:
+    """Mean of values stored with ``scale`` decimals, summed exactly as
+    decimals so the result does not depend on summation order."""
+    exact_sum = F.sum(F.col(col).cast(f"decimal(30,{scale})"))
+    return exact_sum.cast("double") / F.count(F.col(col))
+
+
 def moments(df: DataFrame, features=DRIFT_FEATURES, prefix: str = "") -> DataFrame:
     """One row: count, mean and sample deviation of each feature."""
     aggs = [F.count(F.lit(1)).alias(f"{prefix}n")]
@@ -85,8 +92,8 @@ def class_mix(log: DataFrame) -> DataFrame:
 def prediction_means(log: DataFrame) -> DataFrame:
     return log.agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.avg("confidence").alias("mean_confidence"),
-        F.avg("positive_probability").alias("mean_positive_probability"),
+        exact_mean("confidence").alias("mean_confidence"),
+        exact_mean("positive_probability").alias("mean_positive_probability"),
     )
 
 
@@ -132,9 +139,9 @@ def tag_stats(log: DataFrame, keep_untagged: bool) -> DataFrame:
     return log.groupBy(tag.alias("traffic_batch")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.avg("n_words").alias("mean_words"),
-        F.avg("oov_rate").alias("mean_oov"),
-        F.avg("confidence").alias("mean_confidence"),
-        F.avg("positive_probability").alias("mean_p_positive"),
+        exact_mean("oov_rate").alias("mean_oov"),
+        exact_mean("confidence").alias("mean_confidence"),
+        exact_mean("positive_probability").alias("mean_p_positive"),
     )
 
 

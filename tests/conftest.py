@@ -31,14 +31,14 @@ def tables(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
-def normalize(v, digits=6):
+def normalize(v, digits=None):
     """A comparable, hashable form of a result value."""
     if v is None:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.{digits}g}") + 0.0
+        return float(f"{v:.{digits}g}") + 0.0 if digits else v + 0.0
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -53,8 +53,23 @@ def normalize(v, digits=6):
 
 
 def sort_key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, str(round(x, 6)) if isinstance(x, float) else str(x)) for x in row)
 
 
-def rows_of(df, digits=6):
+def rows_of(df, digits=None):
     return sorted((tuple(normalize(x, digits) for x in r) for r in df.collect()), key=sort_key)
+
+
+def close(a, b, rel=1e-9, abs_tol=1e-12):
+    """Rows equal, floats within a relative tolerance."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y, rel, abs_tol) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_rows_close(got, want):
+    assert len(got) == len(want)
+    bad = [(g, w) for g, w in zip(got, want) if not close(g, w)]
+    assert not bad, bad[:3]

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from revlens.plans import queries, reference_sql
-from tests.conftest import normalize, rows_of, sort_key
+from tests.conftest import assert_rows_close, normalize, rows_of, sort_key
 
 TABLES = ("product_reviews", "labelled_sentences", "review_requests", "prediction_log", "acceptance_cases",
           "model_terms", "deployed_models")
@@ -28,5 +28,4 @@ def test_query_matches_reference_sql(spark, tables, duck, name):
     cur = duck.execute(reference_sql.sql(name))
     want = sorted((tuple(normalize(x) for x in r) for r in cur.fetchall()), key=sort_key)
     assert [d[0] for d in cur.description] == got_df.columns
-    assert len(got) == len(want)
-    assert got == want
+    assert_rows_close(got, want)

@@ -10,7 +10,7 @@ from revlens.plans import jobs
 from revlens.sources import schemas
 from revlens.sources.tables import read_table
 from revlens.streaming import drift_stream, score_stream
-from tests.conftest import rows_of
+from tests.conftest import assert_rows_close, rows_of
 
 
 def _split_into_files(df, folder, n):
@@ -46,7 +46,7 @@ def test_score_stream_equals_batch_after_restart(spark, tables, tmp_path):
     streamed = score_stream.read_log(spark, out)
     jobs.score_and_log(spark, requests, model, str(tmp_path / "batch"))
     batch = jobs.read_log(spark, str(tmp_path / "batch"))
-    assert rows_of(streamed) == rows_of(batch)
+    assert_rows_close(rows_of(streamed), rows_of(batch))
     rejects = score_stream.read_rejects(spark, out)
     n_refused = requests.where(F.col("review_text").isNull() | (F.length("review_text") == 0)).count()
     assert rejects.count() >= n_refused
@@ -71,4 +71,4 @@ def test_drift_stream_equals_batch_after_restart(spark, tables, tmp_path):
     tags = drift_stream.latest_tag_summary(spark, out)
     from revlens.operators import monitoring as mo
 
-    assert rows_of(tags, 9) == rows_of(mo.tag_stats(log, keep_untagged=False), 9)
+    assert_rows_close(rows_of(tags), rows_of(mo.tag_stats(log, keep_untagged=False)))
