@@ -231,3 +231,14 @@ def dedup_by_id(log: DataFrame) -> DataFrame:
     on the map side."""
     cols = [c for c in log.columns if c != "id"]
     return log.groupBy("id").agg(F.min(F.struct(*cols)).alias("_r")).select("id", "_r.*")
+
+
+def model_version_comparison(log: DataFrame) -> DataFrame:
+    """Per model version: requests, mean OOV rate, mean confidence and the
+    share of positive predictions, to judge a canary against production."""
+    return log.groupBy("model_version").agg(
+        F.count(F.lit(1)).alias("requests"),
+        exact_mean("oov_rate").alias("mean_oov"),
+        exact_mean("confidence").alias("mean_confidence"),
+        F.avg((F.col("sentiment") == "positive").cast("double")).alias("positive_share"),
+    )

@@ -522,3 +522,8 @@ def drift_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
         _log(spark, tables_dir),
         f"{out}/report",
     )
+
+
+def model_version_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic, unknown-word rate, confidence and positive share per model version."""
+    return mo.model_version_comparison(_log(spark, tables_dir))
