@@ -52,12 +52,18 @@ def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, rounds: int =
     return w
 
 
+def terms(text: str | None) -> set[bytes]:
+    """The text's words and their beginnings, which inflected forms share."""
+    found = set(words(text))
+    return found | {w[:size] + b"-" for w in found for size in (5, 7) if len(w) > size}
+
+
 def telling_words(sample: DataFrame, categories: list[str], per_category: int) -> list[bytes]:
     """The words whose presence says most about each category, by chi-square."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(w, *labels) for text, *labels in zip(*(c.to_pylist() for c in batch.columns)) for w in set(words(text))]
+            rows = [(w, *labels) for text, *labels in zip(*(c.to_pylist() for c in batch.columns)) for w in terms(text)]
             columns = list(zip(*rows)) or [()] * (len(categories) + 1)
             kinds = [pa.binary()] + [pa.int64()] * len(categories)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["word", *names])
@@ -108,7 +114,7 @@ def fit_chain(labelled: DataFrame, categories: list[str], folder: str, max_rows:
 
 
 def places_in(vocabulary: dict[bytes, int]):
-    return lambda text: (sorted(vocabulary[w] for w in set(words(text)) & vocabulary.keys()),)
+    return lambda text: (sorted(vocabulary[w] for w in terms(text) & vocabulary.keys()),)
 
 
 def score_chain(docs: DataFrame, chain: Chain, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
