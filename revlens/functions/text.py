@@ -83,7 +83,7 @@ def prepared_document(title: Column | str, text: Column | str) -> Column:
 
 def word_count(clean_doc: Column | str) -> Column:
     """Number of space-separated words of a cleaned document (0 when empty)."""
-    return F.regexp_count(_col(clean_doc), F.lit("[a-z]+")).cast("bigint")
+    return F.regexp_count(_col(clean_doc), F.lit("[^ ]+")).cast("bigint")
 
 
 def words(clean_doc: Column | str) -> Column:
@@ -174,7 +174,7 @@ def label_to_long(c: Column | str) -> Column:
     """A label converts when, after trimming spaces, it is an optional sign and
     decimal digits within the long range; anything else is null."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint")).otherwise(F.lit(None).cast("bigint"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("bigint")).otherwise(F.lit(None).cast("bigint"))
 
 
 def na_to_null(c: Column | str) -> Column:

@@ -72,7 +72,7 @@ def roc_auc(df: DataFrame, label_col: str, score_col: str) -> DataFrame:
         F.sum("neg").alias("N"),
     )
     return pairs.select(
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("good") / (F.col("P") * F.col("N"))).alias("roc_auc")
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("good") / (F.col("P").cast("double") * F.col("N"))).alias("roc_auc")
     )
 
 

@@ -189,8 +189,7 @@ def train_logistic_regression(
     # data so small inputs do not pay per-task overhead on every iteration.
     counts = {r[label_col]: r["n_rows"] for r in weights.collect()}
     n_rows = sum(counts.values())
-    parallelism = data.sparkSession.sparkContext.defaultParallelism
-    n_parts = max(1, min(parallelism, -(-n_rows // rows_per_partition)))
+    n_parts = max(1, -(-n_rows // rows_per_partition))
     data = data.repartition(n_parts).cache()
     # Balanced weights sum to the row count.
     weight_sum = float(n_rows)

@@ -33,10 +33,12 @@ SIGNALS = (
 )
 
 
-def exact_mean(col: str, scale: int = 4) -> Column:
-    """Mean of values stored with ``scale`` decimals, summed exactly as
-    decimals so the result does not depend on summation order."""
-    exact_sum = F.sum(F.col(col).cast(f"decimal(30,{scale})"))
+def exact_mean(col: str) -> Column:
+    """Mean summed as decimals, so that it does not depend on summation order.
+
+    Twelve decimals hold the stored values, which have four, unrounded.
+    """
+    exact_sum = F.sum(F.col(col).cast("decimal(28,12)"))
     return exact_sum.cast("double") / F.count(F.col(col))
 
 
@@ -242,3 +244,45 @@ def model_version_comparison(log: DataFrame) -> DataFrame:
         exact_mean("confidence").alias("mean_confidence"),
         F.avg((F.col("sentiment") == "positive").cast("double")).alias("positive_share"),
     )
+
+
+def retry_rate_by_tag(requests: DataFrame) -> DataFrame:
+    """Per traffic tag: requests, and how many of them were sent more than once.
+
+    Rows are counted per request and tag first, so a popular tag or a request
+    repeated without end reaches the shuffle as one row per task.
+    """
+    tag = F.coalesce("traffic_batch", F.lit(UNTAGGED)).alias("traffic_batch")
+    copies = requests.groupBy("request_id", tag).agg(F.count("*").alias("n"))
+    retried = copies.groupBy("request_id").agg(F.collect_list("traffic_batch").alias("tags"), (F.sum("n") > 1).alias("retried"))
+    per_tag = retried.select(F.explode("tags").alias("traffic_batch"), "retried").groupBy("traffic_batch")
+    counted = per_tag.agg(F.count("*").alias("n_requests"), F.count_if("retried").alias("n_retried"))
+    return counted.withColumn("retry_rate", F.col("n_retried") / F.col("n_requests"))
+
+
+def weekly_sentiment_trend(log: DataFrame) -> DataFrame:
+    """Share of positive reviews per traffic tag and week, beside the week before."""
+    tag = F.coalesce("traffic_batch", F.lit(UNTAGGED)).alias("traffic_batch")
+    week = F.to_date(F.date_trunc("week", "timestamp")).alias("week_start")
+    once = log.select("id", "traffic_batch", "timestamp", "sentiment").dropDuplicates(["id"])
+    weeks = once.groupBy(tag, week).agg(
+        F.count("*").alias("n_reviews"), (F.count_if(F.col("sentiment") == "positive") / F.count("*")).alias("positive_share")
+    )
+    order = Window.partitionBy("traffic_batch").orderBy("week_start")
+    before = F.lag(F.struct("week_start", "positive_share")).over(order)
+    follows = before["week_start"] == F.date_sub("week_start", 7)
+    return weeks.withColumn("previous_share", F.when(follows, before["positive_share"]))
+
+
+def unknown_words(log: DataFrame, terms: DataFrame) -> DataFrame:
+    """Words of logged reviews that ``terms`` lacks: how often and since when they occur."""
+    once = dedup_by_id(log.select("id", "title", "review_text", "timestamp"))
+    words = once.select("id", "timestamp", F.explode(tx.tokens(tx.prepared_document("title", "review_text"))).alias("word"))
+    per_record = words.groupBy("id", "timestamp", "word").agg(F.count("*").alias("n"))
+    counted = per_record.groupBy("word").agg(
+        F.sum("n").alias("n_occurrences"),
+        F.count("*").alias("n_records"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )
+    return counted.join(terms.select(F.col("term").alias("word")), "word", "left_anti")

@@ -127,10 +127,12 @@ def predict_batches(requests: DataFrame, model: LinearModel, cap: int = MAX_BATC
     the whole batch. Results are sorted by position within the batch."""
     batched = first_copy_per_request(requests.where(F.col("batch_id").isNotNull()))
     checked = validate_requests(batched)
-    scored = score_requests(checked, model, carry=("batch_id", "batch_pos"))
     status = checked.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_reviews"), F.bool_and("accepted").alias("_all_ok")
     )
+    # Refused and oversized batches are neither scored nor gathered.
+    good = status.where(F.col("_all_ok") & (F.col("n_reviews") <= cap)).select("batch_id")
+    scored = score_requests(checked.join(good, "batch_id", "left_semi"), model, carry=("batch_id", "batch_pos"))
     results = scored.groupBy("batch_id").agg(
         F.sort_array(
             F.collect_list(F.struct("batch_pos", "sentiment", "positive_probability"))

@@ -8,6 +8,7 @@ rules each row breaks. A rule is any boolean ``Column``.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -122,6 +123,36 @@ def duplicate_count(df: DataFrame, subset: list[str]) -> DataFrame:
     )
 
 
+# What delivered files must hold.
+REVIEW_FILE = {"review_id": "text", "title": "text", "review_text": "text", "sentiment": "integer"}
+SENTENCE_FILE = {"review": "text", "label": "integer"}
+
+
+def file_columns(files: dict[str, DataFrame], required: dict[str, str], strict: bool) -> DataFrame:
+    """Compare the columns that files have with those they need.
+
+    ``required`` maps names to ``text`` or ``integer``; with ``strict`` no
+    others are allowed. One row per file and column: status, how many values of
+    an integer column don't convert, and whether the whole file is accepted.
+    """
+    parts = []
+    for name, df in files.items():
+        status = {c: "ok" if c in df.columns else "missing" for c in required}
+        status |= {c: "refused" if strict else "extra" for c in df.columns if c not in required}
+        whole = [c for c, kind in required.items() if kind == "integer" and status[c] == "ok"]
+        bad = [F.count_if(F.col(f"`{c}`").isNotNull() & tx.label_to_long(F.col(f"`{c}`").cast("string")).isNull()).alias(c) for c in whole]
+        rows = [
+            F.struct(F.lit(c).alias("column_name"), F.lit(s).alias("status"), (F.col(c) if c in whole else F.lit(0).cast("bigint")).alias("n_unconvertible"))
+            for c, s in status.items()
+        ]
+        fine = F.lit(not {"missing", "refused"} & set(status.values()))
+        for c in whole:
+            fine = fine & (F.col(c) == 0)
+        counted = df.agg(F.count("*").alias("rows in file"), *bad)
+        parts.append(counted.select(F.lit(name).alias("file"), fine.alias("accepted"), F.explode(F.array(*rows)).alias("r")))
+    return reduce(DataFrame.unionByName, parts).select("file", "r.*", "accepted")
+
+
 def type_coercion_failures(df: DataFrame, required: tuple[str, ...] = ("review_id", "title", "review_text", "sentiment"),
                            label_col: str = "sentiment") -> DataFrame:
     """Distinct raw label values that do not convert to a long, with counts,

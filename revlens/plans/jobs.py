@@ -169,7 +169,7 @@ def profile_report(spark: SparkSession, reviews: DataFrame) -> DataFrame:
     for m in ("n", "mean", "std", "min", "p25", "p50", "p75", "max"):
         parts.append(rows("lengths", desc, F.concat(F.col("measure"), F.lit(f".{m}")), F.col(m)))
     preview = projected.orderBy(F.asc_nulls_first("review_id"), F.asc_nulls_first("review")).limit(5)
-    parts.append(rows("preview", preview, F.coalesce(F.col("review_id"), F.lit("")), F.substring("review", 1, 200)))
+    parts.append(rows("preview", preview, F.coalesce(F.col("review_id"), F.lit("")), F.col("review")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -340,13 +340,11 @@ def score_requests(spark: SparkSession, requests: DataFrame, model: md.LinearMod
         f"{out}/rejects"
     )
     responses = sc.score_requests(checked.where("accepted"), model, key=vz.ROW_KEY, carry=("request_id",)).drop(vz.ROW_KEY)
-    staged = f"{out}/responses"
-    responses.write.mode("errorifexists").parquet(staged)
-    written = spark.read.parquet(staged)
-    bad = written.where(sc.ratio_violations(written)).count()
-    if bad:
-        raise ValueError(f"{bad} responses have ratios outside [0, 1]")
-    return written
+    # The check is part of the write, so a bad ratio leaves no output behind.
+    wrong = F.raise_error(F.lit("a response has a ratio outside [0, 1]")).cast("double")
+    safe = responses.withColumn("confidence", F.when(sc.ratio_violations(responses), wrong).otherwise(F.col("confidence")))
+    safe.write.mode("errorifexists").parquet(f"{out}/responses")
+    return spark.read.parquet(f"{out}/responses")
 
 
 def score_and_log(spark: SparkSession, requests: DataFrame, model: md.LinearModel, log_path: str) -> dict:
@@ -354,6 +352,9 @@ def score_and_log(spark: SparkSession, requests: DataFrame, model: md.LinearMode
     records. Records are first written to a staging table, so a failed append
     keeps the computed scores; a replay appends nothing."""
     accepted = sc.validate_requests(requests).where("accepted").select(*requests.columns)
+    if sinks.path_exists(spark, f"{log_path}/table"):
+        logged = read_log(spark, log_path).select(F.col("id").alias("request_id"))
+        accepted = accepted.join(logged, "request_id", "left_anti").select(*requests.columns)
     records = sc.log_records(sc.first_copy_per_request(accepted), model)
     staging = f"{log_path}/_staging/{uuid.uuid4().hex}"
     records.write.mode("errorifexists").parquet(staging)

@@ -23,7 +23,7 @@ from revlens.operators import validation as va
 from revlens.operators import vectorize as vz
 from revlens.plans import jobs
 from revlens.session import new_work_dir
-from revlens.sources.tables import read_table
+from revlens.sources.tables import read_table, stored_table
 
 
 def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,7 +179,7 @@ def na_token_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_type_coercion_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw label values that do not convert to a long, with their counts."""
-    return va.type_coercion_failures(_reviews(spark, tables_dir))
+    return va.type_coercion_failures(stored_table(spark, tables_dir, "product_reviews"))
 
 
 def review_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,7 +191,7 @@ def sentence_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows breaking each rule of the two-column sentence contract."""
     df = _sentences(spark, tables_dir)
     rules = va.sentence_rules(df)
-    n_bad_columns = len(set(df.columns) ^ set(va.SENTENCE_COLUMNS))
+    n_bad_columns = len(set(stored_table(spark, tables_dir, "labelled_sentences").columns) ^ set(va.SENTENCE_COLUMNS))
     return va.rule_violations(df, rules, {"columns_exact": n_bad_columns})
 
 
@@ -251,7 +251,7 @@ def validate_review_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_sentence_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run every sentence check, write the findings and give the status."""
     out = new_work_dir(spark, "sentence_validation")
-    return jobs.validate_sentences(spark, _sentences(spark, tables_dir), out)
+    return jobs.validate_sentences(spark, stored_table(spark, tables_dir, "labelled_sentences"), out)
 
 
 # --- profiling -------------------------------------------------------------------
@@ -527,3 +527,18 @@ def drift_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_version_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traffic, unknown-word rate, confidence and positive share per model version."""
     return mo.model_version_comparison(_log(spark, tables_dir))
+
+
+def retry_rate_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of requests per traffic tag that were retried, to find clients that resend."""
+    return mo.retry_rate_by_tag(_requests(spark, tables_dir))
+
+
+def weekly_sentiment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive share per traffic tag and week, beside the week before, to follow satisfaction."""
+    return mo.weekly_sentiment_trend(_log(spark, tables_dir))
+
+
+def unknown_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of logged reviews that the production model does not know."""
+    return mo.unknown_words(_log(spark, tables_dir), _production(spark, tables_dir).terms)

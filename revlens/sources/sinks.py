@@ -137,21 +137,15 @@ def _require_not_null(df: DataFrame, nullable: tuple[str, ...]) -> None:
 def append_prediction_log(spark: SparkSession, records: DataFrame, log_path: str) -> dict:
     """Append log records, creating the log when it is absent.
 
-    Records are partitioned by UTC date. Ids already present on the touched
-    dates are skipped, so replaying the same records appends nothing. Only
+    Records are partitioned by UTC date. Ids already present on any date are
+    skipped, so neither a replay nor a retry after midnight adds a second row. Only
     title, traffic_batch and latency_ms may be null; a violation fails the
     append before anything is written.
     """
     records = records.select(*schemas.PREDICTION_LOG_COLUMNS).withColumn("log_date", F.to_date("timestamp"))
     _require_not_null(records.drop("log_date"), schemas.PREDICTION_LOG_NULLABLE)
     if path_exists(spark, log_path):
-        dates = [r[0] for r in records.select("log_date").distinct().collect()]
-        existing = (
-            spark.read.schema(schemas.PREDICTION_LOG_STORED)
-            .parquet(log_path)
-            .where(F.col("log_date").isin(dates))
-            .select("id")
-        )
+        existing = spark.read.schema(schemas.PREDICTION_LOG_STORED).parquet(log_path).select("id")
         records = records.join(existing, "id", "left_anti")
     obs = Observation("log_append")
     records.observe(obs, F.count(F.lit(1)).alias("appended")).write.mode("append").partitionBy("log_date").parquet(

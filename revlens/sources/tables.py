@@ -2,63 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.functions.text import na_to_null
 from revlens.sources import schemas
 
 
-# Tables whose rows carry free text; cleaning and tokenising them is the
-# heaviest per-row work in the library.
-TEXT_TABLES = ("product_reviews", "labelled_sentences", "review_requests", "prediction_log", "acceptance_cases")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session's
-    parallelism (for example one large row group) over all cores.
-
-    Large inputs already scan as many partitions, so this is a no-op there;
-    only planning metadata is consulted, nothing is executed.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+# Fields may hold separators, quotes (doubled) and line breaks; no character but
+# the quote is special, and no text stands for a null.
+DELIMITED = {"multiLine": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` with its declared schema."""
-    df = spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if name in TEXT_TABLES else df
+    return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
 
+def stored_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The same file with the columns that it really has."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
-def read_reviews_csv(spark: SparkSession, path: str, literal: bool = True, multi_line: bool = True) -> DataFrame:
-    """Read a headered review CSV export with the declared raw schema.
 
-    Spark reads an empty field as null; with ``literal`` the string columns
-    are read back as empty strings instead, so ``""`` and ``NA`` stay text.
+def read_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a review export from CSV with a header, every text kept literally.
+
+    Columns are found by name. An empty field is the empty string, in ``rating``
+    a null. Raises ``ValueError`` naming the required columns that are missing.
     """
-    df = (
-        spark.read.schema(schemas.PRODUCT_REVIEWS)
-        .option("header", True)
-        .option("multiLine", multi_line)
-        .option("escape", '"')
-        .option("nullValue", "\u0000null\u0000")
-        .option("emptyValue", "")
-        .csv(path)
-    )
-    return df
+    raw = spark.read.options(header=True, **DELIMITED).csv(path)
+    missing = sorted({"review_id", "title", "review_text", "sentiment"} - set(raw.columns))
+    if missing:
+        raise ValueError(f"the review file lacks the columns {', '.join(missing)}")
+
+    def column(field) -> Column:
+        if field.name not in raw.columns:
+            return F.lit(None).cast(field.dataType).alias(field.name)
+        if field.dataType.typeName() != "string":
+            return F.col(field.name).try_cast(field.dataType).alias(field.name)
+        return F.coalesce(field.name, F.lit("")).alias(field.name)
+
+    return raw.select(*[column(f) for f in schemas.PRODUCT_REVIEWS])
 
 
 def read_sentences_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headerless tab-separated ``review, label`` file."""
-    return (
-        spark.read.schema(schemas.LABELLED_SENTENCES)
-        .option("sep", "\t")
-        .option("header", False)
-        .option("escape", '"')
-        .csv(path)
-    )
+    """Read a tab-separated file of review and label without a header.
+
+    A review equal to a missing-value token, the empty string included, is null.
+    """
+    raw = spark.read.schema("review string, label string").options(sep="\t", header=False, **DELIMITED).csv(path)
+    return raw.select(na_to_null("review").alias("review"), F.col("label").try_cast("bigint").alias("label"))
 
 
 def production_model(models: DataFrame) -> DataFrame:

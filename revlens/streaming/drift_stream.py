@@ -111,7 +111,9 @@ def start(
         if sinks.committed(spark, folder):
             return
         batch = batch.cache()
-        tag_summary_from_state(batch).write.mode("append").parquet(f"{out}/traffic_batch_stats/batch={batch_id}")
+        tags = f"{out}/traffic_batch_stats/batch={batch_id}"
+        if not sinks.committed(spark, tags):
+            tag_summary_from_state(batch).write.mode("append").parquet(tags)
         row = report_from_state(batch, train)
         spark.createDataFrame([row], REPORT_SCHEMA).write.mode("append").parquet(folder)
         batch.unpersist()

@@ -2,7 +2,7 @@
 
 Two streaming queries share the request source:
 
-* refusals are written per micro-batch to the rejects table;
+* refusals are written per micro-batch to the rejects table, once per request;
 * accepted requests feed a streaming ``min`` per request id (earliest
   receive time, then smallest text and title). In update mode each
   micro-batch emits only the ids whose chosen copy changed; they are scored
@@ -26,6 +26,9 @@ from revlens.sources import schemas, sinks
 
 COPY_FIELDS = ["received_at", "review_text", "title", "batch_id", "batch_pos", "traffic_batch"]
 
+# Requests come up to six days late; a refusal is remembered for longer.
+LATENESS = "8 days"
+
 
 def _write_once(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> None:
     spark = df.sparkSession
@@ -72,8 +75,9 @@ def start(
     def trig(w):
         return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
 
+    refused = checked.where(~F.col("accepted")).withWatermark("received_at", LATENESS)
     rejects = trig(
-        checked.where(~F.col("accepted")).select(*sc.REQUEST_COLUMNS, "reject_reason").writeStream.foreachBatch(write_rejects)
+        refused.dropDuplicatesWithinWatermark(["request_id"]).select(*sc.REQUEST_COLUMNS, "reject_reason").writeStream.foreachBatch(write_rejects)
         .option("checkpointLocation", f"{checkpoint}/rejects")
     ).start()
     best = checked.where("accepted").groupBy("request_id").agg(F.min(F.struct(*COPY_FIELDS)).alias("_m"))
