@@ -29,6 +29,8 @@ REGISTERS = BANDS * ROWS
 CACHED_WORDS = 300_000
 # Standard errors below the threshold at which an estimate still counts as possible.
 MARGIN = 5.0
+# Lower bounds of the size classes of sets, about 3% apart.
+SIZE_CLASSES = np.unique(np.ceil(1.03 ** np.arange(800)).astype(np.int64))
 
 _random = np.random.default_rng(20_011)
 MULTIPLIERS = _random.integers(0, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -137,6 +139,105 @@ def _similar_registers(pairs: DataFrame, classes: DataFrame, percent: int) -> Da
     return sized.select("a", "b", "n_a", "n_b", "regs_a", "regs_b").mapInArrow(keep, pairs.select("a", "b").schema)
 
 
+def least_overlap(size: int, partner: int, percent: int) -> int:
+    """Common shingles that two sets of these sizes need at least."""
+    return -(-percent * (size + partner) // (100 + percent))
+
+
+def prefix_keys(ordered: np.ndarray, size: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys under which a set is found by similar sets, and keys to find them by.
+
+    Two sets with an overlap of at least ``n`` share one of their first
+    ``size - n + 1`` shingles in any common order. The least overlap depends
+    on both sizes, so the second result has such shingles for each size class
+    that a partner may be in. ``ordered`` holds at least the shingles needed.
+    """
+    smallest, largest = -(-percent * size // 100), 100 * size // percent
+
+    def keys(size_class: int, partner: int) -> np.ndarray:
+        length = max(size - least_overlap(size, partner, percent) + 1, 0)
+        return ordered[:length] * PLACES[size_class % 64] + np.uint64(size_class)
+
+    own, first, last = np.searchsorted(SIZE_CLASSES, [size, smallest, largest], "right") - 1
+    wanted = [keys(c, max(int(SIZE_CLASSES[c]), smallest)) for c in range(first, last + 1)]
+    return keys(own, smallest).view(np.int64), np.concatenate(wanted).view(np.int64)
+
+
+def _possible_pairs(unsettled: DataFrame, texts: DataFrame, folder: str, size: int, percent: int) -> DataFrame:
+    """Pairs of nodes of one hub but different parts that may reach the similarity.
+
+    ``unsettled`` has ``hub, node, part, main``; pairs without a node outside
+    the main part are settled and left out. Shingles are ordered by what is
+    usual around the hub: first those that few of its nodes have, then other
+    ones that the hub lacks, then the hub's. A node that is not similar to the
+    hub has so many unusual shingles that it is looked up by these alone.
+    """
+    kind = unsettled.schema["node"].dataType.simpleString()
+    names = ["hub", "node", "part", "main"]
+    head = ", ".join(f"{name} {kind}" for name in names)
+    longs = pa.list_(pa.int64())
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        hub_shingles = lru_cache(maxsize=16)(lambda text: shingle_set(text, size, hashes))
+        for batch in batches:
+            sizes, extra, usual = [], [], []
+            for text, hub in zip(batch.column("text"), batch.column("hub_text")):
+                shingles = shingle_set(text.as_py(), size, hashes)
+                common = np.isin(shingles, hub_shingles(hub.as_py()), assume_unique=True)
+                n = len(shingles)
+                sizes.append(n)
+                extra.append(shingles[~common].view(np.int64))
+                usual.append(shingles[common][: n - -(-percent * n // 100) + 1].view(np.int64))
+            made = [pa.array(sizes, pa.int64()), pa.array(extra, longs), pa.array(usual, longs)]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), *made], [*names, "n", "extra", "usual"])
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 64):
+                batch = whole.slice(start, 64)
+                own, wanted = [], []
+                for row in batch.select(["part", "main", "n", "extra", "usual", "frequent"]).to_pylist():
+                    extra, usual, frequent = (np.array(row[c] or [], np.int64) for c in ("extra", "usual", "frequent"))
+                    often = np.isin(extra, frequent)
+                    ordered = np.concatenate([extra[~often], extra[often], usual]).view(np.uint64)
+                    keys = prefix_keys(ordered, row["n"], percent)
+                    own.append(keys[0])
+                    wanted.append(keys[1] if row["part"] != row["main"] else None)
+                made = [pa.array(own, longs), pa.array(wanted, longs)]
+                yield pa.RecordBatch.from_arrays([*map(batch.column, names), *made], [*names, "own", "wanted"])
+
+    both = (
+        unsettled.join(texts.withColumnRenamed("doc", "node"), "node")
+        .join(texts.select(F.col("doc").alias("hub"), F.col("text").alias("hub_text")), "hub")
+        .select(*names, "text", "hub_text")
+    )
+    differences = saved(
+        both.mapInArrow(compare, f"{head}, n long, extra array<long>, usual array<long>").where("n > 0"),
+        f"{folder}/differences",
+    )
+    # A tenth of a hub's nodes must have a shingle, so the lists stay as short as ten texts.
+    frequent = (
+        differences.select("hub", F.explode("extra").alias("shingle"))
+        .groupBy("hub", "shingle")
+        .agg(F.count("*").alias("times"))
+        .join(differences.groupBy("hub").agg(F.count("*").alias("nodes")), "hub")
+        .where("times > 1 and 10 * times > nodes")
+        .groupBy("hub")
+        .agg(F.collect_list("shingle").alias("frequent"))
+    )
+    keys = saved(
+        differences.join(frequent, "hub", "left").mapInArrow(index, f"{head}, own array<long>, wanted array<long>"),
+        f"{folder}/keys",
+    )
+    seek = keys.where("wanted is not null").select(
+        "hub", F.col("node").alias("a"), F.col("part").alias("part_a"), F.explode("wanted").alias("key")
+    )
+    offer = keys.select("hub", F.col("node").alias("b"), F.col("part").alias("part_b"), "main", F.explode("own").alias("key"))
+    near = seek.join(offer, ["hub", "key"]).where("part_a <> part_b and (part_b = main or a < b)")
+    return near.select("a", "b").distinct()
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs whose full shingle sets reach the similarity."""
 
@@ -170,9 +271,12 @@ def near_duplicates(
     one document. Intermediate tables are written under ``folder``.
 
     Equal sets collapse to one class first. In each band's bucket all classes
-    are compared with the bucket's smallest one only, which joins a group of
-    near copies in linear time. What is left are classes of one bucket in
-    different components; those pairs are compared too, so no link is lost.
+    are compared with one hub only, which joins a group of near copies in
+    linear time. The hub is the class that shares its bands with the most
+    others, so it lies in the middle of its group. What is left are classes of
+    one hub in different components. An index over their least usual shingles
+    finds all pairs that can still be similar, so no link is lost and no group
+    is compared pair by pair.
     """
     marked = saved(signatures(docs, id_col, text_col, shingle_words), f"{folder}/signatures")
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
@@ -183,39 +287,37 @@ def near_duplicates(
         f"{folder}/classes",
     )
     banded = classes.select("node", F.explode("bands").alias("bucket"))
-    hubs = saved(
-        banded.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("members")).where("members > 1"),
-        f"{folder}/hubs",
+    crowds = banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    shared = saved(banded.join(crowds, "bucket"), f"{folder}/shared-buckets")
+    central = shared.groupBy("node").agg(F.sum("members").alias("company"))
+    hubs = (
+        shared.join(central, "node")
+        .groupBy("bucket")
+        .agg(F.max(F.struct("company", "node")).alias("top"))
+        .select("bucket", F.col("top.node").alias("hub"))
+    )
+    spokes = saved(
+        shared.join(hubs, "bucket").where("node <> hub").select("hub", "node").distinct(), f"{folder}/spokes"
     )
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
         likely = saved(_similar_registers(pairs, classes, percent), f"{folder}/{name}-candidates")
         return saved(_confirmed(likely, texts, shingle_words, percent), f"{folder}/{name}-links")
 
-    to_hub = banded.join(hubs, "bucket").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    first = links(to_hub.distinct(), "hub")
+    first = links(spokes.select(F.col("node").alias("a"), F.col("hub").alias("b")), "hub")
     parts = connected_components(first, f"{folder}/hub-components")
 
-    rest = (
-        banded.join(hubs.where("members > 2"), "bucket")
-        .where("node <> hub")
-        .select("bucket", "node")
-        .join(parts, "node", "left")
-        .select("bucket", "node", F.coalesce("component", "node").alias("part"))
-    )
+    rest = spokes.join(parts, "node", "left").select("hub", "node", F.coalesce("component", "node").alias("part"))
     main = (
-        rest.groupBy("bucket", "part")
+        rest.groupBy("hub", "part")
         .agg(F.count("*").alias("n"))
-        .groupBy("bucket")
+        .groupBy("hub")
         .agg(F.max(F.struct("n", "part")).alias("top"), F.count("*").alias("parts"))
         .where("parts > 1")
-        .select("bucket", F.col("top.part").alias("main"))
+        .select("hub", F.col("top.part").alias("main"))
     )
-    rest = saved(rest.join(main, "bucket"), f"{folder}/unsettled")
-    minor = rest.where("part <> main").select("bucket", F.col("node").alias("a"), F.col("part").alias("part_a"))
-    others = rest.select("bucket", F.col("node").alias("b"), F.col("part").alias("part_b"), "main")
-    across = minor.join(others, "bucket").where("part_a <> part_b and (part_b = main or a < b)")
-    second = links(across.select("a", "b").distinct(), "cross")
+    unsettled = saved(rest.join(main, "hub"), f"{folder}/unsettled")
+    second = links(_possible_pairs(unsettled, texts, f"{folder}/index", shingle_words, percent), "cross")
 
     final = connected_components(first.union(second), f"{folder}/components")
     named = (
