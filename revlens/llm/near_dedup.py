@@ -279,7 +279,6 @@ def near_duplicates(
     is compared pair by pair.
     """
     marked = saved(signatures(docs, id_col, text_col, shingle_words), f"{folder}/signatures")
-    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
     classes = saved(
         marked.where("n_shingles > 0 and doc is not null")
         .groupBy("set_key")
@@ -300,6 +299,14 @@ def near_duplicates(
         shared.join(hubs, "bucket").where("node <> hub").select("hub", "node").distinct(), f"{folder}/spokes"
     )
 
+    # Later joins move only the texts that can have a partner.
+    texts = saved(
+        docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text")).join(
+            shared.select(F.col("node").alias("doc")).distinct(), "doc", "left_semi"
+        ),
+        f"{folder}/texts",
+    )
+
     def links(pairs: DataFrame, name: str) -> DataFrame:
         likely = saved(_similar_registers(pairs, classes, percent), f"{folder}/{name}-candidates")
         return saved(_confirmed(likely, texts, shingle_words, percent), f"{folder}/{name}-links")
