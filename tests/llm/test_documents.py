@@ -42,7 +42,9 @@ def docs(spark, texts):
     return spark.createDataFrame(rows, SCHEMA).repartition(3)
 
 
-def test_near_duplicates_match_all_pairs(docs, texts, tmp_path):
+def groups_by_all_pairs(texts):
+    """Set size, smallest linked id and whether it stays, for each text."""
+
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
@@ -57,8 +59,54 @@ def test_near_duplicates_match_all_pairs(docs, texts, tmp_path):
         if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
             low, high = sorted((root(a), root(b)))
             parent[high] = low
+    return {i: (len(sets[i]), root(i), root(i) == i) for i in range(len(texts))}
+
+
+def test_near_duplicates_match_all_pairs(docs, texts, tmp_path):
     got = {r["doc_id"]: r[1:] for r in near_dedup.near_duplicates(docs, str(tmp_path / "work")).collect()}
-    assert got == {i: (len(sets[i]), root(i), root(i) == i) for i in range(len(texts))}
+    assert got == groups_by_all_pairs(texts)
+
+
+def test_all_similar_pairs_around_a_hub_are_found(spark, tmp_path):
+    """Copies with some of ten common edits and one of their own; most are unlike the hub."""
+    rng = np.random.default_rng(8)
+    base = [f"w{i}" for i in range(150)]
+    texts = [" ".join(base)]
+    for i in range(1, 60):
+        copy = list(base)
+        for at in rng.choice(10, int(rng.integers(0, 6)), replace=False):
+            copy[14 * at + 5] = "edited"
+        copy[int(rng.integers(0, 150))] = f"own{i}"
+        texts.append(" ".join(copy))
+    words = near_dedup.WordHashes()
+    sets = [near_dedup.shingle_set(t, 5, words) for t in texts]
+
+    def similar(a, b):
+        both = len(np.intersect1d(sets[a], sets[b]))
+        return 100 * both >= 85 * (len(sets[a]) + len(sets[b]) - both)
+
+    unsettled = spark.createDataFrame([(0, i, i, 1) for i in range(1, 60)], "hub long, node long, part long, main long")
+    known = spark.createDataFrame(list(enumerate(texts)), "doc long, text string")
+    found = near_dedup._possible_pairs(unsettled, known, str(tmp_path / "index"), 5, 85).collect()
+    pairs = {tuple(sorted(p)) for p in found}
+    wanted = {p for p in combinations(range(1, 60), 2) if similar(*p)}
+    assert wanted and wanted <= pairs
+    assert len(pairs) < len(list(combinations(range(1, 60), 2)))
+
+
+def test_similar_sets_share_an_index_key():
+    rng = np.random.default_rng(3)
+    for size in (1, 2, 7, 40, 146, 900):
+        for _ in range(60):
+            pool = np.unique(rng.integers(0, 2**63, 2 * size + 9, dtype=np.uint64))
+            one = np.sort(pool[rng.permutation(len(pool))[:size]])
+            rest = np.setdiff1d(pool, one)
+            kept = one[rng.random(len(one)) > rng.random() * 0.15]
+            two = np.union1d(kept, rest[: int(rng.integers(0, size // 8 + 1))])
+            both = len(np.intersect1d(one, two))
+            if len(two) and 100 * both >= 85 * (len(one) + len(two) - both):
+                keys = [near_dedup.prefix_keys(s, len(s), 85) for s in (one, two)]
+                assert np.isin(keys[0][1], keys[1][0]).any() and np.isin(keys[1][1], keys[0][0]).any()
 
 
 def test_near_duplicates_of_nothing_and_of_repeated_rows(spark, docs, tmp_path):
