@@ -5,7 +5,7 @@ for parts that decode to further text: percent escapes, Unicode escapes and
 HTML references, base64, and base64 of gzip, zlib or bzip2 data. Decoded parts
 join the worklist until none is new. Every layer carries, for each of its
 characters, the range of the original text it came from, so all findings are
-spans of the original.
+spans of the original. Equal parts at different places are all reported.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import hashlib
 import html
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from urllib.parse import unquote_to_bytes
 
@@ -64,10 +65,13 @@ def spelled(found: list[tuple[str, int, int]]) -> str:
 
 
 class Layer:
-    """A text with the original range of each character; none for the original."""
+    """A text with the original range of each character; none for the original.
 
-    def __init__(self, text: str, starts: np.ndarray | None = None, ends: np.ndarray | None = None):
-        self.text, self.starts, self.ends = text, starts, ends
+    ``packed`` marks decompressed data, whose characters all have one range.
+    """
+
+    def __init__(self, text: str, starts: np.ndarray | None = None, ends: np.ndarray | None = None, packed: bool = False):
+        self.text, self.starts, self.ends, self.packed = text, starts, ends, packed
 
     def origin(self, start: int, end: int) -> tuple[int, int]:
         if self.starts is None or start >= end:
@@ -162,29 +166,46 @@ def base64_layers(layer: Layer, room: int) -> Iterator[Layer]:
                 first, end = (last - sizes) * 4 // 3, np.minimum(-(-last * 4 // 3), len(part))
             else:
                 first, end = np.zeros(len(text), np.int64), np.full(len(text), len(part))
-            yield Layer(text, low[places[shift + first]], high[places[shift + end - 1]])
+            yield Layer(text, low[places[shift + first]], high[places[shift + end - 1]], packed is not None)
 
 
 def scan(text: str | None) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]], bool]:
     """Secrets of the plain text, those of all layers, and whether every layer was searched."""
     text = text or ""
     base = ordered(find(text))
-    found, seen, work, room = set(base), {text}, [Layer(text)], MAX_DECODED
+    found, room = set(base), MAX_DECODED
+    # Decompressed data may be far longer than its place in the text, so equal data
+    # is searched once: ``kinds`` has what is inside, ``places`` all ranges it has.
+    kinds, places = defaultdict(set), defaultdict(set)
+
+    def result() -> list[tuple[str, int, int]]:
+        return ordered(found | {(kind, *place) for data in places for kind in kinds[data] for place in places[data]})
+
+    seen, work = {(None, text, (0, len(text)))}, [(None, Layer(text))]
     while work:
-        layer = work.pop()
-        if layer.starts is not None:
+        data, layer = work.pop()
+        if data is not None:
+            kinds[data].update(kind for kind, _, _ in find(layer.text))
+        elif layer.starts is not None:
             found.update((kind, *layer.origin(start, end)) for kind, start, end in find(layer.text))
         inner = [layer.replaced(PERCENT, unpercent) if "%" in layer.text else None]
         inner.append(layer.replaced(ESCAPE, unescape) if "\\" in layer.text or "&#" in layer.text else None)
         for new in [x for x in inner if x is not None] + list(base64_layers(layer, room)):
-            if new.text in seen:
+            within, place = data, None
+            if data is None:
+                place = new.origin(0, len(new.text))
+                if new.packed:
+                    places[new.text].add(place)
+                    within, place, new = new.text, None, Layer(new.text)
+            key = within, new.text, place
+            if key in seen:
                 continue
             room -= len(new.text)
             if room <= 0:
-                return base, ordered(found), False
-            seen.add(new.text)
-            work.append(new)
-    return base, ordered(found), True
+                return base, result(), False
+            seen.add(key)
+            work.append((within, new))
+    return base, result(), True
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -244,3 +244,25 @@ def test_secret_layers_map_to_the_original(spark):
     assert got[6].spans == got[7].spans == ""
     clean = {r.doc_id: r.text for r in secrets.redacted(docs).collect()}
     assert clean[6] == coded[6] and clean[7] is None and "hunter22" not in clean[0]
+
+
+def test_every_copy_of_an_encoded_secret_is_found():
+    # Made-up credentials.
+    plain = 'password = "hunter22abc"'
+    coded = base64.b64encode(plain.encode()).decode()
+    packed = base64.b64encode(gzip.compress(plain.encode(), mtime=0)).decode()
+    envelopes = [base64.b64encode(f"{name}: {packed} end".encode()).decode() for name in ("first", "second")]
+    for one, two in ((coded, coded), (packed, packed), envelopes):
+        text = f"see {one} and {two} end"
+        cut = secrets.redact(text)
+        assert cut.startswith("see ") and cut.endswith(" end") and cut.count("[SECRET]") == 2
+        assert secrets.scan(cut)[1] == []
+
+
+def test_equal_packed_data_brings_only_its_own_secrets():
+    # Made-up credentials.
+    harmless = base64.b64encode(gzip.compress(b"nothing to hide in here", mtime=0)).decode()
+    one, two = (base64.b64encode(gzip.compress(f"{x} {harmless}".encode())).decode() for x in ("token=abcdef123", "no secret"))
+    text = f"{one} {two}"
+    assert {kind for kind, start, _ in secrets.scan(text)[1] if start > len(one)} == set()
+    assert {kind for kind, start, _ in secrets.scan(text)[1] if start < len(one)} == {"assign"}
