@@ -21,8 +21,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = near_dedup.near_duplicates(docs, new_work_dir(spark, "pipeline-near-duplicates"))
+    """Keep the document with the smallest id of each group of near copies.
+
+    Documents are near copies from a similarity of 0.8 on. A pair just there
+    shares no band, and is then missed, with a probability of 6e-5.
+    """
+    groups = near_dedup.near_duplicates(docs, new_work_dir(spark, "pipeline-near-duplicates"), percent=80)
     kept = docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
     return kept.dropDuplicates(["doc_id"])
 

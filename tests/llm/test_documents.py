@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from revlens.llm import decontaminate, language_id, near_dedup, packing, quality, secrets, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, n_words string, kept string"
@@ -266,3 +267,14 @@ def test_equal_packed_data_brings_only_its_own_secrets():
     text = f"{one} {two}"
     assert {kind for kind, start, _ in secrets.scan(text)[1] if start > len(one)} == set()
     assert {kind for kind, start, _ in secrets.scan(text)[1] if start < len(one)} == {"assign"}
+
+
+def test_pipeline_drops_near_copies_from_four_fifths_on(spark):
+    words = [f"w{i}" for i in range(104)]
+    # Each changed word spoils 5 of the 100 shingles: similarities of 90/110 and 85/115.
+    two, three = (" ".join("x" if i in places else w for i, w in enumerate(words)) for places in ((20, 50), (20, 50, 80)))
+    other = " ".join(words).replace("w", "u")
+    rows = [(1, " ".join(words)), (2, two), (3, other), (4, three.replace("w", "u"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert {r.doc_id for r in kept.collect()} == {1, 3, 4}
