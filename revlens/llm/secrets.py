@@ -36,7 +36,11 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"\\u\{[0-9A-Fa-f]{1,6}\}|(?:\\u[0-9A-Fa-f]{4})+|\\x[0-9A-Fa-f]{2}|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};")
-BASE64 = re.compile(r"(?:[A-Za-z0-9+/]{60,76}\r?\n)*[A-Za-z0-9+/_-]{16,}={0,2}")
+# A run on a single line has 16 digits at least. Behind full lines the last one may have any
+# length; where the data ends with a full line, a word that begins the next line counts to it.
+BASE64 = re.compile(
+    r"(?:(?:[A-Za-z0-9+/]{60,76}\r?\n)+(?:[A-Za-z0-9+/_-]{16,}|[A-Za-z0-9+/]*)|[A-Za-z0-9+/_-]{16,})={0,2}"
+)
 # The URL-safe digits as ordinary ones; padding and line ends go.
 DIGITS = str.maketrans("-_", "+/", "=\r\n")
 READABLE = re.compile(rb"[\x20-\x7E]{8}")

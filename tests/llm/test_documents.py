@@ -1,6 +1,7 @@
 """The document operators against brute-force versions on small invented rows."""
 
 import base64
+import bz2
 import gzip
 import hashlib
 import os
@@ -278,3 +279,19 @@ def test_pipeline_drops_near_copies_from_four_fifths_on(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
     assert {r.doc_id for r in kept.collect()} == {1, 3, 4}
+
+
+@pytest.mark.parametrize("pack", [bytes, bz2.compress])
+@pytest.mark.parametrize("width", [60, 64, 76])
+def test_wrapped_base64_counts_to_its_last_digit(width, pack):
+    last_lines, letters = set(), np.random.default_rng(7).integers(97, 123, 100).astype(np.uint8).tobytes().decode()
+    for filler in range(60):
+        # Made-up credentials behind filler text of each length.
+        plain = letters[: filler + 40] + " token=hunter22"
+        digits = base64.b64encode(pack(plain.encode())).decode()
+        lines = [digits[i : i + width] for i in range(0, len(digits), width)]
+        last_lines.add(len(lines[-1]))
+        text = "see\n" + "\n".join(lines) + "\n(end)"
+        (kind, start, end), *_ = secrets.scan(text)[1]
+        assert kind == "assign" and end == len(text) - 6 - digits.count("=")
+    assert {4, 8, 12} <= last_lines
