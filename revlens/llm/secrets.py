@@ -45,9 +45,12 @@ BASE64 = re.compile(
 DIGITS = str.maketrans("-_", "+/", "=\r\n")
 READABLE = re.compile(rb"[\x20-\x7E]{8}")
 
-# Characters that one text's decoded layers may hold in all. Only data built to
-# expand without end comes near it; such a text is marked as not exhausted.
+# Characters that one text's decompressed data may have in all. Only data built to expand
+# without end comes near it.
 MAX_DECODED = 64 * 2**20
+# Other layers are no longer than what they come from, and may have so many times its length
+# besides. Base64 within base64, at all alignments and however deep, comes to 12 times.
+COPIES = 16
 
 
 def find(text: str) -> Iterator[tuple[str, int, int]]:
@@ -71,10 +74,11 @@ def spelled(found: list[tuple[str, int, int]]) -> str:
 class Layer:
     """A text with the original range of each character; none for the original.
 
-    ``packed`` marks decompressed data, whose characters all have one range.
+    ``packed`` marks decompressed data, whose characters all have one range. Its
+    text is none if it is too long.
     """
 
-    def __init__(self, text: str, starts: np.ndarray | None = None, ends: np.ndarray | None = None, packed: bool = False):
+    def __init__(self, text: str | None, starts: np.ndarray | None = None, ends: np.ndarray | None = None, packed: bool = False):
         self.text, self.starts, self.ends, self.packed = text, starts, ends, packed
 
     def origin(self, start: int, end: int) -> tuple[int, int]:
@@ -84,7 +88,7 @@ class Layer:
 
     def origins(self, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
         if self.starts is None:
-            return np.arange(start, end), np.arange(start + 1, end + 1)
+            return np.arange(start, end, dtype=np.int32), np.arange(start + 1, end + 1, dtype=np.int32)
         return self.starts[start:end], self.ends[start:end]
 
     def replaced(self, pattern: re.Pattern, decode: Callable[[str], str | None]) -> Layer | None:
@@ -97,8 +101,8 @@ class Layer:
             low, high = self.origin(*m.span())
             before = self.origins(at, m.start())
             texts += [self.text[at : m.start()], new]
-            starts += [before[0], np.full(len(new), low)]
-            ends += [before[1], np.full(len(new), high)]
+            starts += [before[0], np.full(len(new), low, np.int32)]
+            ends += [before[1], np.full(len(new), high, np.int32)]
             at = m.end()
         if not texts:
             return None
@@ -140,7 +144,7 @@ def expand(data: bytes, room: int) -> bytes | None:
     return None
 
 
-def base64_layers(layer: Layer, room: int) -> Iterator[Layer]:
+def base64_layers(layer: Layer) -> Iterator[Layer]:
     """Texts inside the layer's base64 runs.
 
     A run may follow other characters of the alphabet, as in a path, so all
@@ -155,36 +159,43 @@ def base64_layers(layer: Layer, room: int) -> Iterator[Layer]:
             part = run[shift:]
             part = part[: len(part) - (len(part) % 4 == 1)]
             data = base64.b64decode(part + "=" * (-len(part) % 4))
-            packed = expand(data, room)
+            packed = expand(data, MAX_DECODED + 1)
             content = data if packed is None else packed
             if not READABLE.search(content):
                 continue
             try:
                 text = content.decode()
-                sizes = np.array([len(c.encode()) for c in text]) if len(text) < len(content) else 1
             except UnicodeDecodeError:
-                text, sizes = content.decode("latin-1"), 1
-            if packed is None:
-                # The digit that holds a character's first bit, and the one after its last.
-                last = np.cumsum(np.broadcast_to(sizes, len(text)))
-                first, end = (last - sizes) * 4 // 3, np.minimum(-(-last * 4 // 3), len(part))
-            else:
-                first, end = np.zeros(len(text), np.int64), np.full(len(text), len(part))
-            yield Layer(text, low[places[shift + first]], high[places[shift + end - 1]], packed is not None)
-
-
-def scan(text: str | None) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]], bool]:
-    """Secrets of the plain text, those of all layers, and whether every layer was searched."""
-    text = text or ""
-    base = ordered(find(text))
-    found, room = set(base), MAX_DECODED
+                text = content.decode("latin-1")
+            if packed is not None:
+                whole = low[places[shift : shift + 1]], high[places[shift + len(part) - 1 : shift + len(part)]]
+                yield Layer(text if len(packed) <= MAX_DECODED else None, *whole, packed=True)
+                continue
+            sizes = np.array([len(c.encode()) for c in text]) if len(text) < len(content) else 1
+            # The digit that holds a character's first bit, and the one after its last.
+            last = np.cumsum(np.broadcast_to(sizes, len(text)))
+            first, end = (last - sizes) * 4 // 3, np.minimum(-(-last * 4 // 3), len(part))
+            yield Layer(text, low[places[shift + first]], high[places[shift + end - 1]])
+
+
+def inner_layers(layer: Layer) -> Iterator[Layer]:
+    """What the layer's parts decode to. Copies of the whole layer come last."""
+    yield from base64_layers(layer)
+    for present, pattern, decode in (
+        ("%" in layer.text, PERCENT, unpercent),
+        ("\\" in layer.text or "&#" in layer.text, ESCAPE, unescape),
+    ):
+        new = layer.replaced(pattern, decode) if present else None
+        if new is not None and new.text:
+            yield new
+
+
+def search(text: str) -> tuple[set[tuple[str, int, int]], set[tuple[int, int]]]:
+    """Secrets of the text and all its layers, and the ranges of layers that were left out."""
+    found, room, unpacked = set(find(text)), MAX_DECODED + COPIES * len(text), MAX_DECODED
     # Decompressed data may be far longer than its place in the text, so equal data
     # is searched once: ``kinds`` has what is inside, ``places`` all ranges it has.
-    kinds, places = defaultdict(set), defaultdict(set)
-
-    def result() -> list[tuple[str, int, int]]:
-        return ordered(found | {(kind, *place) for data in places for kind in kinds[data] for place in places[data]})
-
+    kinds, places, left, partly = defaultdict(set), defaultdict(set), set(), set()
     seen, work = {(None, text, (0, len(text)))}, [(None, Layer(text))]
     while work:
         data, layer = work.pop()
@@ -192,24 +203,38 @@ def scan(text: str | None) -> tuple[list[tuple[str, int, int]], list[tuple[str,
             kinds[data].update(kind for kind, _, _ in find(layer.text))
         elif layer.starts is not None:
             found.update((kind, *layer.origin(start, end)) for kind, start, end in find(layer.text))
-        inner = [layer.replaced(PERCENT, unpercent) if "%" in layer.text else None]
-        inner.append(layer.replaced(ESCAPE, unescape) if "\\" in layer.text or "&#" in layer.text else None)
-        for new in [x for x in inner if x is not None] + list(base64_layers(layer, room)):
-            within, place = data, None
-            if data is None:
-                place = new.origin(0, len(new.text))
-                if new.packed:
+        for new in inner_layers(layer):
+            within, place = data, (int(new.starts.min()), int(new.ends.max())) if data is None else None
+            packed, size = new.packed, len(new.text or "")
+            if packed and new.text is not None:
+                if data is None:
                     places[new.text].add(place)
-                    within, place, new = new.text, None, Layer(new.text)
+                    within, place = new.text, None
+                new = Layer(new.text)
             key = within, new.text, place
             if key in seen:
                 continue
-            room -= len(new.text)
-            if room <= 0:
-                return base, result(), False
+            if new.text is None or size > (unpacked if packed else room):
+                if within is None:
+                    left.add(place)
+                else:
+                    partly.add(within)
+                continue
+            if packed:
+                unpacked -= size
+                room += COPIES * size
+            else:
+                room -= size
             seen.add(key)
             work.append((within, new))
-    return base, result(), True
+    found |= {(kind, *place) for data in places for kind in kinds[data] for place in places[data]}
+    return found, left.union(*(places[data] for data in partly))
+
+
+def scan(text: str | None) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]], bool]:
+    """Secrets of the plain text, those of all layers, and whether every layer was searched."""
+    found, left = search(text or "")
+    return ordered(find(text or "")), ordered(found), not left
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -218,8 +243,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``n_assign``, ``n_access``, ``n_hex`` and ``base_sha256`` cover secrets
     that stand in the plain text; ``spans`` holds ``kind:start:end`` of these
     and of all found in decoded layers, in code points of the original text.
-    ``exhausted`` is false for a text whose layers expand beyond
-    ``MAX_DECODED`` characters. A null text counts as empty.
+    ``exhausted`` is false for a text with a layer that ``MAX_DECODED`` and
+    ``COPIES`` left out. A null text counts as empty.
     """
 
     def kernel(text):
@@ -232,11 +257,15 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def redact(text: str | None, mark: str = "[SECRET]") -> str | None:
-    """The text with every secret, plain or encoded, replaced by ``mark``."""
+    """The text with every secret, plain or encoded, replaced by ``mark``.
+
+    A part that expands too far to be searched is replaced as well.
+    """
     if not text:
         return text
     parts, at = [], 0
-    for _, start, end in scan(text)[1]:
+    found, left = search(text)
+    for start, end in sorted({span[1:] for span in found} | left):
         if start >= at:
             parts += [text[at:start], mark]
         at = max(at, end)

@@ -295,3 +295,24 @@ def test_wrapped_base64_counts_to_its_last_digit(width, pack):
         (kind, start, end), *_ = secrets.scan(text)[1]
         assert kind == "assign" and end == len(text) - 6 - digits.count("=")
     assert {4, 8, 12} <= last_lines
+
+
+def test_copies_of_a_long_text_leave_room_for_its_encoded_secrets(monkeypatch):
+    monkeypatch.setattr(secrets, "MAX_DECODED", 2000)
+    # Made-up credentials.
+    coded = [base64.b64encode(f"token=hunter22{i}".encode()).decode() for i in range(2)]
+    text = f"{coded[0]} a%20b &#65; " + "long text " * 500 + quote(coded[1], safe="") + " token%3Dhunter22"
+    base, found, exhausted = secrets.scan(text)
+    assert (base, len(found), exhausted) == ([], 3, True)
+
+
+def test_data_that_expands_too_far_hides_no_other_secret(monkeypatch):
+    monkeypatch.setattr(secrets, "MAX_DECODED", 2000)
+    # Made-up credentials.
+    bomb = base64.b64encode(gzip.compress(b"token=hunter22 " * 1000)).decode()
+    coded = base64.b64encode(b"token=hunter22").decode()
+    text = f"see {coded} and {bomb} and {coded} end"
+    _, found, exhausted = secrets.scan(text)
+    assert (len(found), exhausted) == (2, False)
+    cut = secrets.redact(text)
+    assert cut.count("[SECRET]") == 3 and bomb[:16] not in cut
