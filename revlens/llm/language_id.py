@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.texts import map_texts
+from revlens.llm.texts import distinct_sample, map_texts
 
 DIMENSIONS = 2**14
 CENTROIDS = 4
@@ -98,8 +98,8 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", texts_p
     """Learn the model from labelled texts; rows without a language are ignored.
 
     Document frequencies cover all rows. The centroids of a language are fitted
-    on a hashed sample of about ``texts_per_language`` texts, in one task per
-    language.
+    on a hashed sample of about ``texts_per_language`` distinct texts, in one
+    task per language.
     """
     known = docs.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
     known = known.where("lang is not null and text is not null")
@@ -109,9 +109,7 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", texts_p
     if not sizes:
         return Model([], np.zeros((0, DIMENSIONS), np.float32), idf, np.zeros(LENGTH_BANDS))
 
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, texts_per_language / n)])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = known.where(draw < share[F.col("lang")])
+    sample = distinct_sample(known, texts_per_language, "lang")
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
         letters = letter_table()

@@ -46,6 +46,19 @@ def map_texts(
     return narrow.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
+def distinct_sample(rows: DataFrame, size: int, per: str | None = None) -> DataFrame:
+    """A hashed sample of about ``size`` distinct rows, for each value of ``per`` if given.
+
+    All copies of a row count as one, both in what is drawn and in how much.
+    """
+    number, group = F.xxhash64(*rows.columns), F.col(per) if per else F.lit("")
+    counts = rows.groupBy(group.alias("part")).agg(F.approx_count_distinct(number, 0.02).alias("n")).collect()
+    if not counts:
+        return rows
+    share = F.create_map(*[F.lit(x) for part, n in counts for x in (part, size / n)])
+    return rows.where(F.pmod(number, F.lit(1_000_000)) / 1_000_000 < share[group]).distinct()
+
+
 def saved(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` as Parquet and read it back.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.decontaminate import words
-from revlens.llm.texts import map_texts, saved
+from revlens.llm.texts import distinct_sample, map_texts, saved
 
 FOLDS = 3
 # A word must be in so many texts of the sample to tell anything.
@@ -85,15 +85,13 @@ def telling_words(sample: DataFrame, categories: list[str], per_category: int) -
 def fit_chain(labelled: DataFrame, categories: list[str], folder: str, max_rows: int = 20_000, words_per_category: int = 150) -> Chain:
     """Learn the chain from rows of ``text`` and 0/1 columns named as the categories.
 
-    Trains on a hashed sample of about ``max_rows`` rows whose labels are all
-    known. Only places of the telling words leave the tasks. Without any such
+    Trains on a hashed sample of about ``max_rows`` distinct rows whose labels
+    are all known. Only places of the telling words leave the tasks. Without any such
     row every probability is 0.5.
     """
     labels = [F.col(c).cast("long").alias(c) for c in categories]
     known = labelled.where(" and ".join(f"`{c}` in (0, 1)" for c in categories)).select(F.coalesce("text", F.lit("")).alias("text"), *labels)
-    share = max_rows / max(known.count(), 1)
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = saved(known.where(draw < share), f"{folder}/sample")
+    sample = saved(distinct_sample(known, max_rows), f"{folder}/sample")
     vocabulary = {w: i for i, w in enumerate(telling_words(sample, categories, words_per_category))}
 
     found = map_texts(sample.select(F.struct(*categories).alias("y"), "text"), "y", "text", lambda: places_in(vocabulary), {"found": "array<long>"})

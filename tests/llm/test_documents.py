@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from revlens.llm import decontaminate, language_id, near_dedup, packing, quality, secrets, toxicity
+from revlens.llm.texts import distinct_sample
 
 SCHEMA = "doc_id long, text string, lang string, n_words string, kept string"
 
@@ -316,3 +317,20 @@ def test_data_that_expands_too_far_hides_no_other_secret(monkeypatch):
     assert (len(found), exhausted) == (2, False)
     cut = secrets.redact(text)
     assert cut.count("[SECRET]") == 3 and bomb[:16] not in cut
+
+
+def test_samples_hold_each_text_once(spark):
+    copies = spark.range(6000).selectExpr("concat('copied ', id % 3) as text", "'en' as lang")
+    single = spark.range(2000).selectExpr("concat('single ', id) as text", "if(id < 1900, 'en', 'de') as lang")
+    rows = copies.union(single)
+    drawn = [tuple(r) for r in distinct_sample(rows, 500, "lang").collect()]
+    assert len(set(drawn)) == len(drawn)
+    assert sum(lang == "de" for _, lang in drawn) == 100 and 400 < sum(lang == "en" for _, lang in drawn) < 600
+    assert distinct_sample(rows, 5000).count() == 2003
+
+
+def test_training_rows_of_the_toxicity_chain_are_distinct(spark, tmp_path):
+    # Made-up comments; each has many copies.
+    rows = spark.range(4000).selectExpr("concat('comment ', id % 40) as text", "id % 2 as toxic")
+    toxicity.fit_chain(rows, ["toxic"], str(tmp_path / "chain"))
+    assert spark.read.parquet(str(tmp_path / "chain/sample")).count() == 40
