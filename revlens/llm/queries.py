@@ -10,10 +10,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import decontaminate, language_id, near_dedup, packing, quality, secrets, surrogates, toxicity, warc
+from revlens.llm import decontaminate, language_id, near_dedup, packing, quality, secrets, surrogates, toxicity, warc, whitening
 from revlens.session import new_work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
+WHITENED = {"component": "int", "n": "long", "deviation": "long", "whitened": "double", "explained": "double", "identity_error": "double"}
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -117,3 +118,29 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts of every document and whether it is kept."""
     return quality.judge_quality(read(spark, tables_dir, "documents"), new_work_dir(spark, "quality"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings as whole numbers, projected on their eight main directions.
+
+    ``deviation`` is the exact squared distance from the mean, times the square
+    of the row count; it is null where a long can't hold it.
+    """
+    vectors = read(spark, tables_dir, "embeddings").where(whitening.complete(F.col("embedding")))
+    whole = F.transform("embedding", lambda v: F.floor(1024 * v.cast("double")) + 100_000)
+    rows, fitted = whitening.whiten(vectors.select("vec_id", whole.alias("embedding")), new_work_dir(spark, "whitening"))
+    if fitted is None:
+        return rows.select("vec_id", *[F.lit(None).cast(kind).alias(name) for name, kind in WHITENED.items()])
+    sums = F.array(*map(F.lit, fitted.sums))
+    off = F.zip_with("embedding", sums, lambda v, s: (fitted.n * v - s).cast("decimal(19,0)"))
+    squares = F.aggregate(off, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"))
+    shares = F.array(*[F.lit(float(v / fitted.total_variance)) for v in fitted.variances])
+    return rows.select("vec_id", squares.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fitted.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        shares[F.col("at")].alias("explained"),
+        F.lit(whitening.identity_error(rows, len(fitted.variances))).alias("identity_error"),
+    )
