@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import decontaminate, language_id, near_dedup, packing, quality, secrets, surrogates, toxicity, warc, whitening
+from revlens.llm import decontaminate, language_id, near_dedup, packing, prefix_trie, quality, secrets, surrogates, toxicity, warc, whitening
 from revlens.session import new_work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -144,3 +144,9 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
         shares[F.col("at")].alias("explained"),
         F.lit(whitening.identity_error(rows, len(fitted.variances))).alias("identity_error"),
     )
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of the conversations, with the words saved by reading it once."""
+    trie = prefix_trie.prefix_trie(turns, new_work_dir(turns.sparkSession, "conversation-trie"), conversations)
+    return trie.withColumnRenamed("saved_words", "saved_tokens")
