@@ -213,7 +213,7 @@ def combine(parts: DataFrame, ends: DataFrame) -> list[tuple]:
         node["saved_words"] += (node["n_convs"] - 1) * node["words"]
         if node["depth"]:
             above = nodes[bytes(node["parent"])]
-            above["conv"] = min(above["conv"], node["conv"])
+            above["conv"] = node["conv"] if above["conv"] is None else min(above["conv"], node["conv"])
             above["n_children"] += 1
             for figure in ("n_convs", "n_leaves", "saved_words"):
                 above[figure] += node[figure]

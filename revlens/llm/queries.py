@@ -10,10 +10,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import decontaminate, language_id, near_dedup, packing, prefix_trie, quality, secrets, surrogates, toxicity, warc, whitening
+from revlens.llm import decontaminate, language_id, near_dedup, packing, prefix_trie, quality, secrets, surrogates, toxicity, warc, wavelet, whitening
 from revlens.session import new_work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 WHITENED = {"component": "int", "n": "long", "deviation": "long", "whitened": "double", "explained": "double", "identity_error": "double"}
 
 
@@ -21,9 +22,9 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def archive_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,3 +151,11 @@ def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     """Every distinct beginning of the conversations, with the words saved by reading it once."""
     trie = prefix_trie.prefix_trie(turns, new_work_dir(turns.sparkSession, "conversation-trie"), conversations)
     return trie.withColumnRenamed("saved_words", "saved_tokens")
+
+
+def token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the tokens of all documents to searchable shard files and read place and digest of each back."""
+    docs, folder = read(spark, tables_dir, "documents"), new_work_dir(spark, "token-shards")
+    shards = wavelet.write_token_shards(docs, tokenizer_path(WORD_TOKENIZER), folder)
+    found = wavelet.read_documents(shards, docs.schema["doc_id"].dataType.simpleString())
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
