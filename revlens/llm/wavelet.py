@@ -14,6 +14,7 @@ import struct
 import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 from urllib.parse import unquote, urlsplit
 
 import numpy as np
@@ -25,58 +26,91 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from revlens.llm.packing import packed_ids
 from revlens.llm.texts import map_texts, saved
 
 MAGIC = b"WAVETOK1"
-CACHED_WORDS = 600_000
+CACHED_WORDS = 800_000
 PUNCTUATION = ".,;:!?"
 # Settings of a tokenizer that drops white space and keeps letters apart from punctuation.
 NORMALIZER = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
+# Letters up to here have belonged to the same scripts in every Unicode version in use.
+LAST_LETTER = "\u05ff"
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(0x100 + i) for i, b in enumerate(others)}
+
+
+def id_type(tokenizer_path: str, end_id: int) -> str:
+    """The narrowest unsigned type that holds all ids of a tokenizer."""
+    highest = max(end_id, *Tokenizer.from_file(tokenizer_path).get_vocab(with_added_tokens=True).values())
+    return "<u2" if highest < 2**16 else "<u4"
+
+
 class WordIds(dict):
-    """Token ids of words, as little-endian unsigned 32-bit bytes, remembered up to a bound."""
+    """Token ids of words as bytes, remembered up to a bound."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, pack: Callable[[list[int]], bytes]):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model, self.pack, self.letters = tokenizer, tokenizer.model, pack, byte_letters()
 
     def __missing__(self, word: str) -> bytes:
-        stem = word.rstrip(PUNCTUATION)
-        if not (stem.isascii() and stem.isalpha()):
-            ids = packed_ids(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        elif stem != word:
-            ids = self[stem] + self[word[len(stem) :]]
-        elif not word.islower():
-            ids = self[word.lower()]
+        if word.isascii() and word.isalpha() and word.islower():
+            ids = self.model_ids(word)
         else:
-            # Nothing to normalise or to split, so the model alone gives the same ids.
-            ids = packed_ids([token.id for token in self.tokenizer.model.tokenize(word)])
+            stem = word.rstrip(PUNCTUATION)
+            # One by one, since a whole word's last sigma gets a form of its own.
+            lower = stem.lower() if stem.isascii() else "".join(map(str.lower, stem))
+            if not lower.isalpha() or max(lower) > LAST_LETTER or not is_normalized("NFC", stem):
+                ids = self.pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
+            elif lower != word:
+                # Parts are remembered, and so is the whole only if its word was known.
+                known = lower in self
+                ids = self[lower] + (self[word[len(stem) :]] if stem != word else b"")
+                if not known:
+                    return ids
+            else:
+                ids = self.model_ids(word.encode().decode("latin-1").translate(self.letters))
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = ids
         return ids
 
+    def model_ids(self, letters: str) -> bytes:
+        """The ids of a word in which there is nothing to normalise or to split."""
+        return self.pack([token.id for token in self.model.tokenize(letters)])
+
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Callable[[str], bytes]:
+def encoder(path: str, kind: str = "<u4") -> Callable[[str], bytes]:
     """The function from a text to its token ids, which are those of the tokenizer file's ``encode``.
 
-    Where white space only separates words, each word is encoded once and remembered.
+    Ids come as bytes, each of the type ``kind``. Where white space only
+    separates words, each word is encoded once and remembered.
     """
     tokenizer = Tokenizer.from_file(path)
     described = json.loads(tokenizer.to_str())
-    first = ((described["pre_tokenizer"] or {}).get("pretokenizers") or [{}])[0]
+    letter = "H" if kind == "<u2" else "I"
+
+    def pack(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{letter}", *ids)
+
+    steps = (described["pre_tokenizer"] or {}).get("pretokenizers") or [{}]
     by_words = (
         (described["normalizer"] or {}).get("normalizers") == NORMALIZER
-        and first.get("pattern") == {"Regex": PIECES}
-        and (first.get("behavior"), first.get("invert")) == ("Removed", True)
+        and steps[0].get("pattern") == {"Regex": PIECES}
+        and (steps[0].get("behavior"), steps[0].get("invert")) == ("Removed", True)
+        and [step["type"] for step in steps[1:]] == ["ByteLevel"]
     )
     if not by_words:
-        return lambda text: packed_ids(tokenizer.encode(text, add_special_tokens=False).ids)
-    words = WordIds(tokenizer)
+        return lambda text: pack(tokenizer.encode(text, add_special_tokens=False).ids)
+    words = WordIds(tokenizer, pack)
     return lambda text: b"".join(map(words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
@@ -224,14 +258,15 @@ def write_token_shards(
     ``n_docs``. It is also stored under ``folder/list``. A repeated task writes
     new files, and only files of the list count.
     """
-    end = packed_ids([end_id])
+    kind = id_type(tokenizer_path, end_id)
+    width = np.dtype(kind).itemsize
 
     def make_kernel():
-        encode = encoder(tokenizer_path)
+        encode, end = encoder(tokenizer_path, kind), end_id.to_bytes(width, "little")
 
         def kernel(text: str | None) -> tuple[int, bytes]:
             ids = encode(text or "") + end
-            return len(ids) // 4, ids
+            return len(ids) // width, ids
 
         return kernel
 
@@ -247,7 +282,7 @@ def write_token_shards(
 
         def shard() -> pa.RecordBatch:
             rows = pa.Table.from_batches(held).combine_chunks()
-            ids = np.frombuffer(b"".join(i.as_buffer() for i in rows.column("ids")), "<u4")
+            ids = np.frombuffer(b"".join(i.as_buffer() for i in rows.column("ids")), kind)
             content = shard_bytes(rows.column("doc").combine_chunks(), rows.column("n_tokens").to_numpy(), ids)
             store, path = file_store(folder)
             store.create_dir(f"{path}/shards")
