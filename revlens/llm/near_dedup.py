@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
-from revlens.llm.texts import map_texts, saved
+from revlens.llm.texts import likely_in, map_texts, saved
 
 BANDS, ROWS, MANTISSA_BITS = 32, 6, 10
 REGISTERS = BANDS * ROWS
@@ -227,7 +227,7 @@ def _possible_pairs(unsettled: DataFrame, texts: DataFrame, folder: str, size: i
         .agg(F.collect_list("shingle").alias("frequent"))
     )
     keys = saved(
-        differences.join(frequent, "hub", "left").mapInArrow(index, f"{head}, own array<long>, wanted array<long>"),
+        differences.join(saved(frequent, f"{folder}/frequent"), "hub", "left").mapInArrow(index, f"{head}, own array<long>, wanted array<long>"),
         f"{folder}/keys",
     )
     seek = keys.where("wanted is not null").select(
@@ -300,12 +300,8 @@ def near_duplicates(
     )
 
     # Later joins move only the texts that can have a partner.
-    texts = saved(
-        docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text")).join(
-            shared.select(F.col("node").alias("doc")).distinct(), "doc", "left_semi"
-        ),
-        f"{folder}/texts",
-    )
+    every = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
+    texts = saved(likely_in(every, "doc", shared.select("node").distinct()), f"{folder}/texts")
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
         likely = saved(_similar_registers(pairs, classes, percent), f"{folder}/{name}-candidates")
@@ -323,7 +319,8 @@ def near_duplicates(
         .where("parts > 1")
         .select("hub", F.col("top.part").alias("main"))
     )
-    unsettled = saved(rest.join(main, "hub"), f"{folder}/unsettled")
+    # From a written table the join is free to split a hub that most nodes have.
+    unsettled = saved(rest.join(saved(main, f"{folder}/main-parts"), "hub"), f"{folder}/unsettled")
     second = links(_possible_pairs(unsettled, texts, f"{folder}/index", shingle_words, percent), "cross")
 
     final = connected_components(first.union(second), f"{folder}/components")

@@ -105,9 +105,9 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = read(spark, tables_dir, "documents")
     labels = read(spark, tables_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
-    categories = ["low_quality", "toxic"]
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
-    scores = toxicity.score_chain(docs, toxicity.fit_chain(labelled, categories, new_work_dir(spark, "toxicity")))
+    categories, folder = ["low_quality", "toxic"], new_work_dir(spark, "toxicity")
+    labelled = toxicity.labelled_texts(docs, labels, categories, folder)
+    scores = toxicity.score_chain(docs, toxicity.fit_chain(labelled, categories, folder))
     return scores.select(
         "doc_id",
         F.col("low_quality").alias("low_quality_probability"),

@@ -59,6 +59,24 @@ def distinct_sample(rows: DataFrame, size: int, per: str | None = None) -> DataF
     return rows.where(F.pmod(number, F.lit(1_000_000)) / 1_000_000 < share[group]).distinct()
 
 
+def likely_in(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is in the one column of ``wanted``, and a few others, without moving any row.
+
+    The wanted keys' hashes set bits in a bitmap that is broadcast: 16 bits a
+    key, so about one other row in 16 stays too. Beyond 32 million keys the
+    bitmap stays at 64 MB and lets more of the others through.
+    """
+    block = 2**15
+    blocks = min(2**29, 16 * max(1, wanted.count())) // block + 1
+    place = F.pmod(F.xxhash64(F.col(key)), F.lit(blocks * block))
+    hashes = wanted.toDF(key).select(place.alias("place")).where("place is not null")
+    bits = hashes.groupBy(F.floor(F.col("place") / block).alias("block_no")).agg(F.bitmap_construct_agg(F.col("place") % block).alias("bits"))
+    within = (place % block).cast("int")
+    byte = F.conv(F.hex(F.substring(F.col("bits"), F.shiftright(within, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    marked = rows.withColumn("block_no", F.floor(place / block)).join(F.broadcast(bits), "block_no")
+    return marked.where(F.getbit(byte, within % 8) == 1).drop("block_no", "bits")
+
+
 def saved(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` as Parquet and read it back.
 

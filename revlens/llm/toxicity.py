@@ -82,6 +82,25 @@ def telling_words(sample: DataFrame, categories: list[str], per_category: int) -
     return sorted(chosen)
 
 
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, categories: list[str], folder: str, max_rows: int = 20_000, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """A hashed sample of about ``max_rows`` distinct texts of ``docs`` with their labels.
+
+    ``labels`` has the documents' ids and a 0/1 column per category; rows with
+    other values are left out, and null texts count as empty. The sample is
+    drawn on hashes of the texts, so only the drawn texts are moved.
+    """
+    known = labels.where(" and ".join(f"`{c}` in (0, 1)" for c in categories)).select(F.col(id_col).alias("doc"), *categories)
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    hashed = docs.select(F.col(id_col).alias("doc"), text.alias("text"), F.xxhash64(text).alias("number"))
+    numbers = saved(hashed.select("doc", "number").join(known, "doc").select("number", *categories), f"{folder}/labelled")
+    drawn = saved(distinct_sample(numbers, max_rows), f"{folder}/drawn")
+    # The sample's size bounds what is broadcast; copies of a text become one before the shuffle.
+    rows = hashed.select("number", "text").join(F.broadcast(drawn), "number").groupBy("number", *categories).agg(F.first("text").alias("text"))
+    return saved(rows.select("text", *categories), f"{folder}/labelled-texts")
+
+
 def fit_chain(labelled: DataFrame, categories: list[str], folder: str, max_rows: int = 20_000, words_per_category: int = 150) -> Chain:
     """Learn the chain from rows of ``text`` and 0/1 columns named as the categories.
 

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from revlens.llm import decontaminate, language_id, near_dedup, packing, quality, secrets, toxicity
-from revlens.llm.texts import distinct_sample
+from revlens.llm.texts import distinct_sample, likely_in
 
 SCHEMA = "doc_id long, text string, lang string, n_words string, kept string"
 
@@ -334,3 +334,27 @@ def test_training_rows_of_the_toxicity_chain_are_distinct(spark, tmp_path):
     rows = spark.range(4000).selectExpr("concat('comment ', id % 40) as text", "id % 2 as toxic")
     toxicity.fit_chain(rows, ["toxic"], str(tmp_path / "chain"))
     assert spark.read.parquet(str(tmp_path / "chain/sample")).count() == 40
+
+
+def test_pruned_rows_hold_all_wanted_and_few_others(spark):
+    rows = spark.range(-5000, 5000).selectExpr("if(id = 7, null, id) as doc", "concat('text ', id) as text")
+    wanted = spark.range(0, 5000, 5).withColumnRenamed("id", "node").union(spark.createDataFrame([(None,)], "node long"))
+    found = [r["doc"] for r in likely_in(rows, "doc", wanted).collect()]
+    assert set(range(0, 5000, 5)) <= set(found) and len(found) == len(set(found)) < 2000
+
+
+def test_toxicity_is_found_in_texts_that_the_chain_has_not_seen(spark, tmp_path):
+    # Comments and their labels are made up: two words are rude, and one of them is toxic.
+    def comment(i):
+        said = ["plain", "nasty", "vile"][i % 3]
+        return i, f"comment {i % 997} is {said} about number {i % 13}", int(i % 3 == 0), int(i % 3 == 2)
+
+    rows = [comment(i) for i in range(1500)]
+    docs = spark.createDataFrame([r[:2] for r in rows] + [(1, "a second text of a labelled document"), (None, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, kind, toxic) for i, _, kind, toxic in rows if i % 4] + [(3, None, 1)], "doc_id long, kind int, toxic int")
+    drawn = toxicity.labelled_texts(docs, labels, ["kind", "toxic"], str(tmp_path / "drawn"), max_rows=400)
+    assert 300 < drawn.count() < 500 and drawn.columns == ["text", "kind", "toxic"]
+    chain = toxicity.fit_chain(drawn, ["kind", "toxic"], str(tmp_path / "chain"))
+    unseen = docs.where("doc_id % 4 = 0")
+    found = {r.doc_id for r in toxicity.score_chain(unseen, chain).collect() if r.toxic >= 0.5}
+    assert found == {i for i, _, _, toxic in rows if i % 4 == 0 and toxic}
