@@ -7,8 +7,11 @@ all places where its first words occur and the longest verbatim match.
 
 from __future__ import annotations
 
+import pickle
+import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -120,56 +123,44 @@ def find_leaks(
     verbatim match in words and where it starts in the document. Texts that are
     null or without words have no hits. Items without an id still hit words.
 
-    A benchmark beyond ``block_words`` words is taken in several passes, each
-    with one broadcast block; their hits are merged per document.
+    Repeated and null ids keep a row for each document. The benchmark reaches
+    the tasks as compressed blocks of about ``block_words`` words, a few bytes a
+    word in all. One pass over the documents searches all of them; a task
+    unpacks one block at a time.
     """
     source = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
     item_type = benchmark.select(item_col).schema[0].dataType.simpleString()
-    schema = f"doc {source.schema[0].dataType.simpleString()}, n_words long, hits array<long>, items array<{item_type}>, longest long, longest_at long"
-    blocks = [docs.sparkSession.sparkContext.broadcast(b) for b in benchmark_blocks(benchmark, item_col, item_text_col, window, block_words)]
-
-    def search(shared):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            block = shared.value
-            for batch in batches:
-                texts = [words(t.as_py()) for t in batch.column(1)]
-                spans: list[list[tuple[int, int]]] = [[] for _ in texts]
-                items: list[set] = [set() for _ in texts]
-                best = [(0, 0)] * len(texts)
+    schema = f"doc {source.schema[0].dataType.simpleString()}, n_words long, hits long, items array<{item_type}>, longest long, longest_at long"
+    packed = [zlib.compress(pickle.dumps(b), 1) for b in benchmark_blocks(benchmark, item_col, item_text_col, window, block_words)]
+    shared = docs.sparkSession.sparkContext.broadcast(packed)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block_at = lru_cache(maxsize=1)(lambda number: pickle.loads(zlib.decompress(shared.value[number])))
+        for batch in batches:
+            texts = [words(t.as_py()) for t in batch.column(1)]
+            hits: list[set[int]] = [set() for _ in texts]
+            items: list[set] = [set() for _ in texts]
+            best = [(0, 0)] * len(texts)
+            for number in range(len(shared.value)):
+                block = block_at(number)
                 for doc, at, item, _, size, longest in block.matches(texts):
-                    spans[doc].append((at, at + size))
+                    hits[doc].update(range(at, at + size))
                     items[doc].add(block.items[item][0])
                     best[doc] = max(best[doc], (longest, -at))
-                hits = [sorted({w for span in found for w in range(*span)}) for found in spans]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0),
-                        pa.array([len(t) for t in texts], pa.int64()),
-                        pa.array(hits, pa.list_(pa.int64())),
-                        pa.array([sorted(i - {None}) for i in items], pa.list_(block_type(item_type))),
-                        pa.array([b[0] for b in best], pa.int64()),
-                        pa.array([-b[1] if b[0] else None for b in best], pa.int64()),
-                    ],
-                    ["doc", "n_words", "hits", "items", "longest", "longest_at"],
-                )
-
-        return source.mapInArrow(run, schema)
-
-    found = search(blocks[0])
-    if len(blocks) > 1:
-        for block in blocks[1:]:
-            found = found.union(search(block))
-        best = F.max(F.struct("longest", (-F.col("longest_at")).alias("at")))
-        found = found.groupBy("doc").agg(
-            F.max("n_words").alias("n_words"),
-            F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-            best["longest"].alias("longest"),
-            (-best["at"]).alias("longest_at"),
-        )
-    return found.select(
-        F.col("doc").alias(id_col), "n_words", F.size("hits").cast("long").alias("n_hit"), "items", "longest", "longest_at"
-    )
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0),
+                    pa.array([len(t) for t in texts], pa.int64()),
+                    pa.array([len(h) for h in hits], pa.int64()),
+                    pa.array([sorted(i - {None}) for i in items], pa.list_(block_type(item_type))),
+                    pa.array([b[0] for b in best], pa.int64()),
+                    pa.array([-b[1] if b[0] else None for b in best], pa.int64()),
+                ],
+                ["doc", "n_words", "hits", "items", "longest", "longest_at"],
+            )
+
+    found = source.mapInArrow(run, schema)
+    return found.select(F.col("doc").alias(id_col), "n_words", F.col("hits").alias("n_hit"), "items", "longest", "longest_at")
 
 
 def block_type(name: str) -> pa.DataType:

@@ -166,14 +166,15 @@ class Packer:
     def drain(self, last: bool) -> Iterator[tuple]:
         """Fill sequences while full ones can be made; at the last call use up everything.
 
-        What then cannot be combined to a full sequence is cut: first to fill
-        the others, and in the end into lengths that are powers of two, which
+        What cannot be combined to a full sequence waits for other lengths until
+        as many remainders are held as may be, and is then cut to fill the
+        others. In the end it is cut into lengths that are powers of two, which
         need no padding.
         """
         while self.held > (0 if last else self.waiting // 2):
             picked = fullest(self.counts, self.capacity)
             slack = self.capacity - sum(picked)
-            if slack and not last:
+            if slack and not last and self.held < self.waiting:
                 return
             pieces = [self._take(n) for n in picked]
             while slack and self.held:

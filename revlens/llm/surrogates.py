@@ -28,6 +28,10 @@ PHONE = r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|(?<!\d)\(\d{3}\) ?|(?<!\d)\d{
 PERSON = rf"(?<!\p{{L}}){TITLE} \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
 ANY = "|".join([EMAIL, IP, CARD, SOCIAL, PHONE, PERSON])
 
+# Attempts at a surrogate of the usual length. Later ones are longer each time,
+# so that they don't run out where a corpus has all numbers of a short format.
+USUAL_ATTEMPTS = 4
+
 # Sixteen syllables per script; five of them, one per hexadecimal digit, make a name.
 LATIN = ["ba", "de", "fi", "go", "ka", "le", "mi", "no", "pa", "re", "si", "to", "va", "ne", "li", "ro"]
 CYRILLIC = ["ба", "де", "фи", "го", "ка", "ле", "ми", "но", "па", "ре", "си", "то", "ва", "не", "ли", "ро"]
@@ -82,9 +86,15 @@ def luhn_digit(body: Column) -> Column:
     return ((10 - total % 10) % 10).cast("string")
 
 
+def longer() -> Column:
+    """By how many syllables or pairs of digits the current attempt exceeds the usual length."""
+    return F.least(F.greatest(F.col("attempt") - (USUAL_ATTEMPTS - 1), F.lit(0)), F.lit(12))
+
+
 def invented_name(word: Column, key: str, ending: Column) -> Column:
     """A name for one word of a name, in its script and letter case."""
-    digits = F.split(F.substr(F.sha2(F.concat_ws("\u0001", F.lit(key), F.lower(word), "attempt"), 256), F.lit(1), F.lit(5)), "")
+    digest = F.sha2(F.concat_ws("\u0001", F.lit(key), F.lower(word), "attempt"), 256)
+    digits = F.split(F.substr(digest, F.lit(1), 5 + longer()), "")
     cyrillic = word.rlike(r"\p{IsCyrillic}")
     syllables = F.when(cyrillic, F.array(*map(F.lit, CYRILLIC))).otherwise(F.array(*map(F.lit, LATIN)))
     made = F.array_join(F.transform(digits, lambda d: F.get(syllables, F.conv(d, 16, 10).cast("int"))), "")
@@ -97,7 +107,8 @@ def with_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
     Numbers keep their separators, phone numbers also the country code and
     cards the first digit and a valid check digit. Names keep title, script and
-    letter case; the endings of given names follow the gender.
+    letter case; the endings of given names follow the gender. Names and numbers
+    are longer where all surrogates of the usual length were taken.
     """
     rows = entities.withColumn("digest", F.sha2(F.concat_ws("\u0001", F.lit(key), "who", F.col("attempt").cast("string")), 256))
     rows = rows.withColumns(
@@ -121,6 +132,8 @@ def with_surrogates(entities: DataFrame, key: str) -> DataFrame:
         .when(F.col("kind") == "person", F.concat(F.regexp_extract("entity", rf"^{TITLE} ", 0), F.array_join(person, " ")))
         .otherwise(F.concat("country", fill(F.substr("entity", F.length("country") + 1), F.col("digits"))))
     )
+    more = F.concat(F.lit("-"), F.substr("digits", F.lit(41), 2 * longer()))
+    new = F.when(F.col("kind").isin("card", "social", "phone") & (longer() > 0), F.concat(new, more)).otherwise(new)
     return rows.withColumn("new", new).drop("digest", "digits", "names", "country", "body")
 
 
@@ -129,6 +142,7 @@ def settle(identities: DataFrame, key: str, folder: str) -> DataFrame:
 
     ``identities`` has one spelling (``entity``) per ``who``. An identity moves
     to its next surrogate while a smaller one, or a real entity, has this one.
+    Surrogates become longer after some attempts, so there is always a free one.
     """
     current = saved(identities.withColumn("attempt", F.lit(0)), f"{folder}/attempt-0")
     turn = 0

@@ -14,7 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from revlens.llm import decontaminate, language_id, near_dedup, packing, quality, secrets, toxicity
+from revlens.llm import decontaminate, language_id, near_dedup, packing, quality, secrets, surrogates, toxicity
 from revlens.llm.texts import distinct_sample, likely_in
 
 SCHEMA = "doc_id long, text string, lang string, n_words string, kept string"
@@ -358,3 +358,36 @@ def test_toxicity_is_found_in_texts_that_the_chain_has_not_seen(spark, tmp_path)
     unseen = docs.where("doc_id % 4 = 0")
     found = {r.doc_id for r in toxicity.score_chain(unseen, chain).collect() if r.toxic >= 0.5}
     assert found == {i for i, _, _, toxic in rows if i % 4 == 0 and toxic}
+
+
+def test_leaks_do_not_depend_on_the_size_of_blocks(spark):
+    passage = " ".join(f"word{i}" for i in range(14))
+    rows = [(1, f"some {passage} more"), (1, "nothing of that"), (None, passage), (None, None), (2, "short item here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(7, passage), (8, f"other {passage}"), (9, "short item"), (None, passage)], "item_id long, text string")
+    whole, cut = ([tuple(r) for r in decontaminate.find_leaks(docs, items, block_words=size).collect()] for size in (1000, 5))
+    assert sorted(whole, key=str) == sorted(cut, key=str)
+    assert sorted((r[0] or 0, r[2], r[3]) for r in cut) == [(0, 0, []), (0, 14, [7, 8]), (1, 0, []), (1, 14, [7, 8]), (2, 2, [9])]
+
+
+def test_equal_remainders_never_pile_up():
+    packer, placed = packing.Packer(1024, 4096), []
+    for doc in range(40_000):
+        packer.add((doc, 0, b"\x01\0\0\0" * 600, 600))
+        if packer.held >= packer.waiting:
+            placed += packer.drain(False)
+            assert packer.held < packer.waiting
+    placed += packer.drain(True)
+    assert sum(len(ids) // 4 for _, _, ids, *_ in placed) == 40_000 * 600
+    sizes = {}
+    for _, _, ids, _, sequence, _ in placed:
+        sizes[sequence] = sizes.get(sequence, 0) + len(ids) // 4
+    assert all(size == 1024 or size.bit_count() == 1 for size in sizes.values())
+
+
+def test_surrogates_stay_distinct_where_every_short_number_is_taken(spark, tmp_path):
+    # All numbers of this invented format, so none of them is free as a surrogate.
+    docs = spark.range(10_000).selectExpr("id as doc_id", "concat('Call +49 ', lpad(cast(id as string), 4, '0'), ' now') as text")
+    found = surrogates.replace_personal_data(docs, "key", str(tmp_path / "surrogates")).collect()
+    numbers = {r["text"].removeprefix("Call +49 ").removesuffix(" now") for r in found}
+    assert len(numbers) == 10_000 and not numbers & {f"{i:04}" for i in range(10_000)}
