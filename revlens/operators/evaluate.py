@@ -3,10 +3,13 @@ ROC AUC and the min-max score fallback."""
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-AUC_BUCKETS = 1 << 16
+AUC_BUCKETS = 1000
 
 
 def confusion_metrics(df: DataFrame, label_col: str, predicted_col: str) -> DataFrame:
@@ -48,16 +51,16 @@ def roc_auc(df: DataFrame, label_col: str, score_col: str) -> DataFrame:
     Scores are first collapsed to distinct values with their class counts.
     Pairs in different score buckets are ordered by bucket (a running sum over
     at most ``AUC_BUCKETS`` rows); pairs in one bucket are ordered by a window
-    over that bucket's distinct scores only.
+    over that bucket's distinct scores only. The buckets' bounds are quantiles
+    of the distinct scores, so crowded scores fill no bucket more than others.
     """
-    per_score = df.groupBy(F.col(score_col).alias("s")).agg(
+    per_score = df.where(F.col(score_col).isNotNull()).groupBy(F.col(score_col).cast("double").alias("s")).agg(
         F.count_if(F.col(label_col) == 1).alias("pos"), F.count_if(F.col(label_col) != 1).alias("neg")
     )
-    # Two scalars reach the driver: the score range that sizes the buckets.
-    lo, hi = per_score.agg(F.min("s"), F.max("s")).first()
-    width = (hi - lo) / AUC_BUCKETS if lo is not None and hi > lo else 0.0
-    bucket = F.least(F.floor((F.col("s") - F.lit(lo)) / F.lit(width)), F.lit(AUC_BUCKETS - 1)) if width > 0 else F.lit(0)
-    bucketed = per_score.withColumn("b", bucket.cast("bigint"))
+    shares = [i / AUC_BUCKETS for i in range(1, AUC_BUCKETS)]
+    bounds = per_score.agg(F.percentile_approx("s", shares, 10 * AUC_BUCKETS)).first()[0] or []
+    splits = [-math.inf, *sorted(set(bounds)), math.inf]
+    bucketed = Bucketizer(splits=splits, inputCol="s", outputCol="b").transform(per_score) if bounds else per_score.withColumn("b", F.lit(0.0))
     bucket_neg = bucketed.groupBy("b").agg(F.sum("neg").alias("bn"))
     bucket_below = bucket_neg.select(
         "b", F.coalesce(F.sum("bn").over(Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("neg_below_bucket")

@@ -115,9 +115,11 @@ def tfidf_values(
     """Sublinear, L2-normalised TF-IDF of each (document, known term).
 
     ``doc_key`` must be unique per document; the norm is a window over one
-    document's terms, so no group is larger than one document.
+    document's terms, so no group is larger than one document. Documents are
+    dealt by this key before their terms are listed, and stay there.
     """
-    vals = known_term_values(docs, keys, vocab, n_terms, doc_col, ngram_max)
+    placed = docs.select(*keys, doc_col).repartition(doc_key)
+    vals = known_term_values(placed, keys, vocab, n_terms, doc_col, ngram_max)
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(doc_key)))
     return vals.withColumn("tfidf", F.col("raw") / norm)
 

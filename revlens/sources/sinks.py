@@ -18,7 +18,8 @@ from revlens.sources import schemas
 SNAPSHOT_PREFIX = "snapshot="
 
 # CSV dialect that keeps quotes, commas, newlines, empty strings and nulls
-# distinguishable: RFC-4180 quote doubling, and nulls written as \N.
+# distinguishable: RFC-4180 quote doubling, and nulls written as \N. A text that
+# is \N itself gets a backslash more, as does any text of backslashes and an N.
 CSV_OPTIONS = {
     "header": True,
     "quote": '"',
@@ -110,14 +111,19 @@ def read_feature_store(spark: SparkSession, path: str) -> DataFrame:
     return read_snapshot(spark, path, schema=schemas.FEATURES)
 
 
+def _each_text(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = [f.name for f in df.schema if f.dataType.typeName() == "string"]
+    return df.withColumns({name: F.regexp_replace(F.col(f"`{name}`"), pattern, replacement) for name in texts})
+
+
 def write_csv(df: DataFrame, path: str) -> str:
     """Write one headered CSV file in the lossless dialect above."""
-    df.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    _each_text(df, r"\A(\\+N)\z", r"\\$1").coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    return _each_text(spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path), r"\A\\(\\+N)\z", "$1")
 
 
 def write_json(df: DataFrame, path: str) -> str:

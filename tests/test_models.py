@@ -120,3 +120,23 @@ def test_confusion_metrics(spark, tp, fp, fn, tn, acc, prec, rec, f1):
     m = ev.confusion_metrics(spark.createDataFrame(rows, "y bigint, p bigint"), "y", "p").first()
     assert (m["tp"], m["fp"], m["fn"], m["tn"]) == (tp, fp, fn, tn)
     assert [round(m[k], 3) for k in ("accuracy", "precision", "recall", "f1_score")] == [acc, prec, rec, f1]
+
+
+def test_roc_auc_of_saturated_scores(spark):
+    # Nearly all scores crowd at the ends; a few lie between.
+    rows = [(i % 3 == 0 and 1 or 0, (i * 7919 % 5000) / 1e12 if i % 2 else 1 - (i * 104729 % 5000) / 1e12) for i in range(6000)]
+    rows += [(1, 0.5), (0, 0.5), (0, 0.25), (0, None)]
+    df = spark.createDataFrame(rows, "y int, s double")
+    y, s = np.array([r[0] for r in rows[:-1]]), np.array([r[1] for r in rows[:-1]])
+    order = np.sort(s[y == 0])
+    below, upto = np.searchsorted(order, s[y == 1]), np.searchsorted(order, s[y == 1], "right")
+    assert ev.roc_auc(df, "y", "s").first()[0] == pytest.approx(((below + upto) / 2).sum() / ((y == 1).sum() * (y == 0).sum()), rel=1e-12)
+
+
+def test_terms_are_not_moved_for_their_norm(spark, train):
+    vocab = vz.fit_vocabulary(train, min_df=1)
+    values = vz.tfidf_values(vz.with_row_key(train), [vz.ROW_KEY], vocab.select("term", "idf"), 100)
+    plan = values._jdf.queryExecution().executedPlan().toString()
+    # What is dealt by the row key are documents, and nothing lies between the terms and their window.
+    above = plan[: plan.index("Generate")]
+    assert "Window" in above and "hashpartitioning(_row" not in above

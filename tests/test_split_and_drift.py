@@ -32,6 +32,27 @@ def test_split_sizes_disjoint_and_independent_of_partitioning(spark):
     assert sorted(map(tuple, other.select(*key).collect()), key=str) != sorted(map(tuple, a.select(*key).collect()), key=str)
 
 
+def test_a_split_moves_narrow_rows_only(spark):
+    df = spark.createDataFrame([(f"R{i}", f"document {i}", i % 2) for i in range(100)], "review_id string, clean_doc string, sentiment bigint")
+    split = sp.stratified_split(df)
+    assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("n_copies", [1, 7, 1000])
+def test_copies_of_one_row_are_divided_exactly(spark, monkeypatch, n_copies):
+    monkeypatch.setattr(sp, "COPIES_PER_TASK", 64)
+    df = spark.range(n_copies).selectExpr("'same' as clean_doc", "1L as sentiment")
+    found = {r["is_test"]: r["count"] for r in sp.stratified_split(df).groupBy("is_test").count().collect()}
+    assert found.get(True, 0) == -(-n_copies // 5) and sum(found.values()) == n_copies
+
+
+def test_unlabelled_and_missing_rows_survive_a_split(spark):
+    schema = "clean_doc string, sentiment bigint"
+    assert sp.stratified_split(spark.createDataFrame([], schema)).count() == 0
+    found = sp.stratified_split(spark.createDataFrame([("a", None), ("a", None), (None, 0), ("b", 1)], schema)).collect()
+    assert len(found) == 4 and not any(r["is_test"] for r in found if r["sentiment"] is None)
+
+
 @pytest.mark.parametrize("k,decision", [(0, mo.DECISIONS[0]), (1, mo.DECISIONS[1]), (2, mo.DECISIONS[2]), (3, mo.DECISIONS[3]), (5, mo.DECISIONS[3])])
 def test_decisions(k, decision):
     assert mo.decision_for(k) == decision
