@@ -10,7 +10,9 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,6 +87,45 @@ def _class_counts(train: DataFrame, label_col: str) -> dict[int, int]:
     return {int(r[0]): int(r[1]) for r in train.groupBy(label_col).count().collect()}
 
 
+def document_vectors(
+    docs: DataFrame, keys: list[str], vocab: DataFrame, n_terms: int, doc_col: str = "clean_doc", ngram_max: int = 1
+) -> DataFrame:
+    """``keys + (indices, values)``: each document's TF-IDF vector in sparse form.
+
+    ``keys`` must identify a document. Indices are the vocabulary's term ids in
+    rising order; a document without known terms has none. Written once, the
+    table serves every model over this vocabulary.
+    """
+    vals = vz.known_term_values(docs, keys, vocab.select("term", "term_id", "idf"), n_terms, doc_col, ngram_max, outer=True)
+    known = F.when(F.col("term_id").isNotNull(), F.struct(F.col("term_id").cast("int").alias("i"), F.col("raw").alias("v")))
+    per_doc = vals.groupBy(*keys).agg(F.array_sort(F.collect_list(known)).alias("iv"))
+    per_doc = per_doc.withColumn("norm", F.sqrt(F.aggregate("iv", F.lit(0.0), lambda acc, x: acc + x["v"] * x["v"])))
+    return per_doc.select(
+        *keys, F.transform("iv", lambda x: x["i"]).alias("indices"), F.transform("iv", lambda x: x["v"] / F.col("norm")).alias("values")
+    )
+
+
+def mllib_vector(n_terms: int) -> Column:
+    """MLlib's vector of ``indices`` and ``values``.
+
+    Its storage struct (type 0, size, indices, values) goes through JSON into
+    the vector type, so no Python runs per row.
+    """
+    struct = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(int(n_terms)).alias("size"), "indices", "values")
+    schema = T.StructType([T.StructField("v", VectorUDT())])
+    return F.from_json(F.concat(F.lit('{"v":'), F.to_json(struct), F.lit("}")), schema)["v"]
+
+
+def score_vectors(vectors: DataFrame, keys: list[str], terms: DataFrame, vocab: DataFrame, intercept: float, n_terms: int) -> DataFrame:
+    """``keys + positive_probability`` from stored vectors and a model's term weights."""
+    entry = F.explode_outer(F.arrays_zip("indices", "values")).alias("e")
+    entries = vectors.select(*keys, entry).select(*keys, F.col("e.indices").alias("term_id"), F.col("e.values").alias("value"))
+    weights = vocab.select("term", F.col("term_id").cast("int").alias("term_id")).join(terms.select("term", "weight"), "term").drop("term")
+    weighted = vz.vocabulary_join(entries, weights, "term_id", "left", n_terms)
+    logit = F.lit(float(intercept)) + F.coalesce(F.sum(F.col("value") * F.col("weight")), F.lit(0.0))
+    return weighted.groupBy(*keys).agg((1.0 / (1.0 + F.exp(-logit))).alias("positive_probability"))
+
+
 def train_naive_bayes(
     train: DataFrame,
     vocab: DataFrame,
@@ -94,68 +135,45 @@ def train_naive_bayes(
     ngram_max: int = 1,
     doc_col: str = "clean_doc",
 ) -> tuple[DataFrame, float]:
-    """Multinomial naive Bayes on TF-IDF values, as a linear model.
+    """Multinomial naive Bayes on the TF-IDF values of ``train``'s documents; see :func:`fit_naive_bayes`."""
+    docs = vz.with_row_key(train.select(doc_col, label_col))
+    vectors = document_vectors(docs, [vz.ROW_KEY, label_col], vocab, n_terms, doc_col, ngram_max)
+    return fit_naive_bayes(vectors, vocab, n_terms, label_col, alpha, _class_counts(train, label_col))
+
+
+def fit_naive_bayes(
+    vectors: DataFrame, vocab: DataFrame, n_terms: int, label_col: str = "sentiment", alpha: float = 1.0, counts: dict | None = None
+) -> tuple[DataFrame, float]:
+    """Multinomial naive Bayes on document vectors, as a linear model.
 
     ``theta_c(t) = ln((S_ct + alpha) / (sum_t S_ct + alpha * V))`` with
     ``S_ct`` the sum of a term's TF-IDF over class-c documents, and an
     unsmoothed prior ``ln(n_c / n)``. Returns ``(terms, intercept)`` where
     terms holds ``(term, idf, theta_0, theta_1, weight)``.
     """
-    docs = vz.with_row_key(train.select(doc_col, label_col))
-    values = vz.tfidf_values(docs, [vz.ROW_KEY, label_col], vocab.select("term", "idf"), n_terms, doc_col, ngram_max)
-    sums = values.groupBy("term").agg(
-        F.sum(F.when(F.col(label_col) == 0, F.col("tfidf")).otherwise(0.0)).alias("s0"),
-        F.sum(F.when(F.col(label_col) == 1, F.col("tfidf")).otherwise(0.0)).alias("s1"),
+    entries = vectors.select(label_col, F.explode(F.arrays_zip("indices", "values")).alias("e"))
+    sums = entries.groupBy(F.col("e.indices").cast("long").alias("term_id")).agg(
+        F.sum(F.when(F.col(label_col) == 0, F.col("e.values")).otherwise(0.0)).alias("s0"),
+        F.sum(F.when(F.col(label_col) == 1, F.col("e.values")).otherwise(0.0)).alias("s1"),
     )
-    per_term = vz.vocabulary_join(vocab.select("term", "idf"), sums, "term", "left", None).select(
+    per_term = vocab.select("term", "term_id", "idf").join(sums, "term_id", "left").select(
         "term", "idf", F.coalesce("s0", F.lit(0.0)).alias("s0"), F.coalesce("s1", F.lit(0.0)).alias("s1")
-    ).cache()
-    totals = per_term.agg(F.sum("s0").alias("t0"), F.sum("s1").alias("t1"), F.count(F.lit(1)).alias("v")).first()
-    counts = _class_counts(train, label_col)
+    )
+    # One row per term, bounded by the vocabulary, so the documents are read once.
+    rows = per_term.collect()
+    t0, t1, v = math.fsum(r["s0"] for r in rows), math.fsum(r["s1"] for r in rows), len(rows)
+    counts = counts or _class_counts(vectors, label_col)
     n0, n1 = counts.get(0, 0), counts.get(1, 0)
     if n0 == 0 or n1 == 0:
         raise ValueError("naive Bayes needs training rows of both classes")
-    v = totals["v"]
-    d0 = float(totals["t0"] or 0.0) + alpha * v
-    d1 = float(totals["t1"] or 0.0) + alpha * v
-    terms = per_term.select(
+    stored = vectors.sparkSession.createDataFrame(rows, per_term.schema)
+    terms = stored.select(
         "term",
         "idf",
-        F.log((F.col("s0") + alpha) / F.lit(d0)).alias("theta_0"),
-        F.log((F.col("s1") + alpha) / F.lit(d1)).alias("theta_1"),
+        F.log((F.col("s0") + alpha) / F.lit(t0 + alpha * v)).alias("theta_0"),
+        F.log((F.col("s1") + alpha) / F.lit(t1 + alpha * v)).alias("theta_1"),
     ).withColumn("weight", F.col("theta_1") - F.col("theta_0"))
-    n = n0 + n1
-    intercept = math.log(n1 / n) - math.log(n0 / n)
-    return terms, intercept
-
-
-def tfidf_vectors_for_mllib(
-    docs: DataFrame, keys: list[str], vocab: DataFrame, n_terms: int, doc_col: str = "clean_doc", ngram_max: int = 1
-) -> DataFrame:
-    """``keys + features`` with an MLlib sparse vector per document.
-
-    The vector is assembled JVM-side as its storage struct (type 0, size,
-    sorted indices, values) and read through JSON into the vector type, so no
-    Python runs per row. Documents without known terms get an all-zero vector.
-    """
-    from pyspark.ml.linalg import VectorUDT
-
-    vals = vz.known_term_values(docs, keys, vocab.select("term", "term_id", "idf"), n_terms, doc_col, ngram_max, outer=True)
-    per_doc = vals.groupBy(*keys).agg(
-        F.array_sort(
-            F.collect_list(F.when(F.col("term_id").isNotNull(), F.struct(F.col("term_id").cast("int").alias("i"), F.col("raw").alias("v"))))
-        ).alias("iv"),
-    )
-    norm = F.sqrt(F.aggregate(F.col("iv"), F.lit(0.0), lambda acc, x: acc + x["v"] * x["v"]))
-    struct = F.struct(
-        F.lit(0).cast("tinyint").alias("type"),
-        F.lit(int(n_terms)).alias("size"),
-        F.transform("iv", lambda x: x["i"]).alias("indices"),
-        F.transform("iv", lambda x: x["v"] / norm).alias("values"),
-    )
-    schema = T.StructType([T.StructField("v", VectorUDT())])
-    as_json = F.concat(F.lit('{"v":'), F.to_json(struct), F.lit("}"))
-    return per_doc.select(*keys, F.from_json(as_json, schema)["v"].alias("features"))
+    return terms, math.log(n1 / n0)
 
 
 def train_logistic_regression(
@@ -166,6 +184,20 @@ def train_logistic_regression(
     C: float = 1.0,
     ngram_max: int = 1,
     doc_col: str = "clean_doc",
+) -> tuple[DataFrame, float]:
+    """Logistic regression on the TF-IDF values of ``train``'s documents; see :func:`fit_logistic_regression`."""
+    docs = vz.with_row_key(train.select(doc_col, label_col))
+    vectors = document_vectors(docs, [vz.ROW_KEY, label_col], vocab, n_terms, doc_col, ngram_max)
+    return fit_logistic_regression(vectors, vocab, n_terms, label_col, C, _class_counts(train, label_col))
+
+
+def fit_logistic_regression(
+    vectors: DataFrame,
+    vocab: DataFrame,
+    n_terms: int,
+    label_col: str = "sentiment",
+    C: float = 1.0,
+    counts: dict | None = None,
     max_iter: int = 1000,
     tol: float = 1e-9,
     rows_per_partition: int = 20000,
@@ -177,27 +209,21 @@ def train_logistic_regression(
     ``regParam = 1 / (C * sum_i s_i)``. Returns ``(terms, intercept)`` with
     terms ``(term, idf, weight)``.
     """
-    from pyspark.ml.classification import LogisticRegression
-
-    weights = class_weights(train, label_col)
-    docs = vz.with_row_key(train.select(doc_col, label_col))
-    vectors = tfidf_vectors_for_mllib(docs, [vz.ROW_KEY, label_col], vocab, n_terms, doc_col, ngram_max)
-    data = vectors.join(F.broadcast(weights.select(label_col, F.col("weight").alias("_w"))), label_col).select(
-        F.col(label_col).cast("double").alias("label"), "features", "_w"
-    )
-    # Each optimiser iteration is one distributed pass; size partitions to the
-    # data so small inputs do not pay per-task overhead on every iteration.
-    counts = {r[label_col]: r["n_rows"] for r in weights.collect()}
+    counts = counts or _class_counts(vectors, label_col)
     n_rows = sum(counts.values())
-    n_parts = max(1, -(-n_rows // rows_per_partition))
-    data = data.repartition(n_parts).cache()
-    # Balanced weights sum to the row count.
-    weight_sum = float(n_rows)
+    weight = F.lit(None).cast("double")
+    for label, n in counts.items():
+        weight = F.when(F.col(label_col) == label, F.lit(n_rows / (len(counts) * n))).otherwise(weight)
+    data = vectors.select(F.col(label_col).cast("double").alias("label"), mllib_vector(n_terms).alias("features"), weight.alias("_w"))
+    # Each optimiser iteration is one distributed pass over the cached rows; few
+    # partitions for small inputs spare it the cost of many tasks.
+    data = data.coalesce(max(1, -(-n_rows // rows_per_partition))).cache()
     lr = LogisticRegression(
         featuresCol="features",
         labelCol="label",
         weightCol="_w",
-        regParam=1.0 / (C * weight_sum),
+        # Balanced weights sum to the row count.
+        regParam=1.0 / (C * float(n_rows)),
         elasticNetParam=0.0,
         standardization=False,
         fitIntercept=True,
@@ -207,9 +233,8 @@ def train_logistic_regression(
     )
     model = lr.fit(data)
     data.unpersist()
-    spark: SparkSession = train.sparkSession
     coef = model.coefficients.toArray().tolist()
-    coef_df = spark.createDataFrame(list(enumerate(coef)), "term_id bigint, weight double")
+    coef_df = vectors.sparkSession.createDataFrame(list(enumerate(coef)), "term_id bigint, weight double")
     terms = vocab.select("term", "term_id", "idf").join(coef_df, "term_id").select("term", "idf", "weight")
     return terms, float(model.intercept)
 

@@ -6,6 +6,7 @@ the output folder it is given.
 
 from __future__ import annotations
 
+import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -190,41 +191,55 @@ TEST_SHARE = 0.2
 MIN_DF = 2
 
 
+def stored_vectors(split: DataFrame, keys: list[str], ngram_max: int, max_features: int, out: str) -> tuple[DataFrame, DataFrame]:
+    """Fit a vocabulary on the training rows of ``split`` and write it with every row's vector.
+
+    Returns the two written tables. ``keys`` are columns to keep with the vectors.
+    """
+    spark = split.sparkSession
+    train = split.where(~F.col("is_test")).select("clean_doc")
+    vz.fit_vocabulary(train, ngram_max=ngram_max, min_df=MIN_DF, max_features=max_features).write.parquet(f"{out}/vocabulary")
+    vocab = spark.read.parquet(f"{out}/vocabulary")
+    keep = [vz.ROW_KEY, *keys, "sentiment", "is_test"]
+    docs = vz.with_row_key(split.select(*keys, "sentiment", "is_test", "clean_doc"))
+    md.document_vectors(docs, keep, vocab, max_features, "clean_doc", ngram_max).write.parquet(f"{out}/vectors")
+    return vocab, spark.read.parquet(f"{out}/vectors")
+
+
 def fit_linear_model(
-    train: DataFrame, model_type: str, params: dict, ngram_max: int, max_features: int, vocab: DataFrame | None = None
-) -> tuple[md.LinearModel, DataFrame]:
-    """Fit vocabulary and classifier on ``train`` only; returns the model and
-    its vocabulary. An unknown model type is an error."""
+    vectors: DataFrame, vocab: DataFrame, model_type: str, params: dict, ngram_max: int, max_features: int
+) -> md.LinearModel:
+    """Fit a classifier on the training rows of stored vectors. An unknown model type is an error."""
     if model_type not in md.MODEL_TYPES:
         raise ValueError(f"unknown model type {model_type!r}")
-    if vocab is None:
-        vocab = vz.fit_vocabulary(train, ngram_max=ngram_max, min_df=MIN_DF, max_features=max_features).cache()
+    train = vectors.where(~F.col("is_test"))
     if model_type == "logistic_regression":
-        terms, b = md.train_logistic_regression(train, vocab, max_features, C=float(params.get("C", 1.0)), ngram_max=ngram_max)
+        terms, b = md.fit_logistic_regression(train, vocab, max_features, C=float(params.get("C", 1.0)))
     else:
-        terms, b = md.train_naive_bayes(train, vocab, max_features, alpha=float(params.get("alpha", 1.0)), ngram_max=ngram_max)
-    model = md.LinearModel(terms.select("term", "idf", "weight").cache(), b, ngram_max, max_features, model_type=model_type)
-    return model, vocab
+        terms, b = md.fit_naive_bayes(train, vocab, max_features, alpha=float(params.get("alpha", 1.0)))
+    return md.LinearModel(terms.select("term", "idf", "weight"), b, ngram_max, max_features, model_type=model_type)
 
 
-def holdout_predictions(rows: DataFrame, model_type: str = "naive_bayes") -> DataFrame:
+def _score_test_rows(model: md.LinearModel, vectors: DataFrame, vocab: DataFrame, keys: list[str]) -> DataFrame:
+    test = vectors.where("is_test")
+    scored = md.score_vectors(test, [vz.ROW_KEY, *keys, "sentiment"], model.terms, vocab, model.intercept, model.n_terms)
+    return scored.withColumn("predicted", (F.col("positive_probability") > 0.5).cast("bigint"))
+
+
+def holdout_predictions(rows: DataFrame, out: str, model_type: str = "naive_bayes") -> DataFrame:
     """Split, fit on the training part only, predict the test part."""
-    split = sp.stratified_split(rows, "sentiment", TEST_SHARE, SEED).cache()
-    train = split.where(~F.col("is_test")).select("clean_doc", "sentiment").cache()
-    test = vz.with_row_key(split.where("is_test").select("review_id", "clean_doc", "sentiment"))
-    model, _ = fit_linear_model(train, model_type, {"alpha": 1.0, "C": 1.0}, 2, 20000)
-    scored = model.score(test, [vz.ROW_KEY, "review_id", "sentiment"])
-    return scored.select(
-        "review_id", "sentiment", "positive_probability", (F.col("positive_probability") > 0.5).cast("bigint").alias("predicted")
-    )
+    if model_type not in md.MODEL_TYPES:
+        raise ValueError(f"unknown model type {model_type!r}")
+    split = sp.stratified_split(rows, "sentiment", TEST_SHARE, SEED)
+    vocab, vectors = stored_vectors(split, ["review_id"], 2, 20000, out)
+    model = fit_linear_model(vectors, vocab, model_type, {"alpha": 1.0, "C": 1.0}, 2, 20000)
+    scored = _score_test_rows(model, vectors, vocab, ["review_id"])
+    return scored.select("review_id", "sentiment", "positive_probability", "predicted")
 
 
-def _evaluate(model: md.LinearModel, test: DataFrame) -> dict:
-    scored = (
-        model.score(test, [vz.ROW_KEY, "sentiment"])
-        .withColumn("predicted", (F.col("positive_probability") > 0.5).cast("bigint"))
-        .cache()
-    )
+def _metrics(scored: DataFrame) -> dict:
+    """Class-1 metrics and exact AUC of scored rows, which are computed once and then released."""
+    scored = scored.select("sentiment", "predicted", "positive_probability").cache()
     m = ev.confusion_metrics(scored, "sentiment", "predicted").first().asDict()
     m["roc_auc"] = ev.roc_auc(scored, "sentiment", "positive_probability").first()["roc_auc"]
     scored.unpersist()
@@ -244,23 +259,23 @@ def train_model_grid(
 ) -> dict:
     """Feature table → one stratified split → every run of the grid → run
     records, CSV comparison, best run by unrounded AUC (earliest on ties),
-    saved as one model unit. The winner is not refitted on all rows."""
-    import datetime as _dt
+    saved as one model unit. The winner is not refitted on all rows.
 
+    Runs with the same vocabulary share one stored table of vectors."""
     build_feature_store(spark, reviews, f"{out}/features")
-    feats = fe.labelled_features(read_feature_store(spark, f"{out}/features")).cache()
-    split = sp.stratified_split(feats, "sentiment", TEST_SHARE, SEED).cache()
-    train = split.where(~F.col("is_test")).select("clean_doc", "sentiment").cache()
-    test = vz.with_row_key(split.where("is_test").select("clean_doc", "sentiment")).cache()
-    n_train, n_test = train.count(), test.count()
-    vocabs: dict = {}
+    feats = fe.labelled_features(read_feature_store(spark, f"{out}/features"))
+    split = sp.stratified_split(feats, "sentiment", TEST_SHARE, SEED)
+    stored: dict = {}
     records, models = [], {}
     for order, (name, model_type, params, ngram_max, max_features) in enumerate(grid):
-        key = (ngram_max, max_features)
-        model, vocab = fit_linear_model(train, model_type, params, ngram_max, max_features, vocabs.get(key))
-        vocabs[key] = vocab
-        n_vocab = vocab.count()
-        m = _evaluate(model, test)
+        key = f"terms-{ngram_max}-{max_features}"
+        if key not in stored:
+            vocab, vectors = stored_vectors(split, [], ngram_max, max_features, f"{out}/{key}")
+            sizes = {r["is_test"]: r["count"] for r in vectors.groupBy("is_test").count().collect()}
+            stored[key] = vocab, vectors, vocab.count(), sizes.get(False, 0), sizes.get(True, 0)
+        vocab, vectors, n_vocab, n_train, n_test = stored[key]
+        model = fit_linear_model(vectors, vocab, model_type, params, ngram_max, max_features)
+        m = _metrics(_score_test_rows(model, vectors, vocab, []))
         run_id = uuid.uuid4().hex
         models[name] = (model, run_id, n_vocab, ngram_max, max_features, model_type, m)
         records.append(
@@ -291,7 +306,31 @@ def train_model_grid(
         "recall:double>, random_state bigint, trained_on string, intercept double",
     )
     unit = model_store.save_model(model.terms, meta, f"{out}/model_store")
-    return {"comparison": comparison, "runs_path": f"{out}/runs", "best_run": best["run_name"], "model_unit": unit}
+    return {
+        "comparison": comparison, "runs_path": f"{out}/runs", "best_run": best["run_name"], "model_unit": unit,
+        "best_metrics": m, "test_rows": split.where("is_test").select("clean_doc", "sentiment"),
+    }
+
+
+def retraining_run(spark: SparkSession, reviews: DataFrame, models: DataFrame, model_terms: DataFrame, out: str) -> DataFrame:
+    """Train anew after a person approved it, and set the winner beside the production model.
+
+    Validation findings are written first and block nothing. Both models are
+    judged on the same test rows. The winner is saved under ``out`` as a new
+    version; promoting it is left to whoever reads the comparison.
+    """
+    validate_reviews(spark, reviews, f"{out}/validation")
+    trained = train_model_grid(spark, reviews, out)
+    production = md.load_production_model(models, model_terms)
+    scored = production.score(vz.with_row_key(trained["test_rows"]), [vz.ROW_KEY, "sentiment"])
+    now = _metrics(scored.withColumn("predicted", (F.col("positive_probability") > 0.5).cast("bigint")))
+    rows = [
+        (role, name, m["n_rows"], m["tp"] + m["fn"], m["accuracy"], m["precision"], m["recall"], m["f1_score"], m["roc_auc"])
+        for role, name, m in (("candidate", trained["best_run"], trained["best_metrics"]), ("production", production.model_version, now))
+    ]
+    schema = "role string, model_name string, n_test bigint, n_positive bigint, accuracy double, precision double, recall double, f1_score double, roc_auc double"
+    spark.createDataFrame(rows, schema).write.mode("errorifexists").parquet(f"{out}/candidate_and_production")
+    return spark.read.parquet(f"{out}/candidate_and_production")
 
 
 # --- model store -------------------------------------------------------------------------------

@@ -294,7 +294,7 @@ def profile_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 def holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Naive Bayes fitted on the training split only, scored on the test split."""
     rows = _training_rows(spark, tables_dir).select("review_id", "clean_doc", "sentiment")
-    return jobs.holdout_predictions(rows, "naive_bayes")
+    return jobs.holdout_predictions(rows, new_work_dir(spark, "holdout"), "naive_bayes")
 
 
 def train_model_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,6 +303,12 @@ def train_model_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.train_model_grid(spark, _reviews(spark, tables_dir), out)["comparison"]
 
 
+def retraining_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The retraining that a person approved: train anew and compare the winner with the production model."""
+    models, terms = read_table(spark, tables_dir, "deployed_models"), read_table(spark, tables_dir, "model_terms")
+    return jobs.retraining_run(spark, _reviews(spark, tables_dir), models, terms, new_work_dir(spark, "retraining"))
+
+
 def minmax_score_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Min-max scaled logged probabilities, the fallback score."""
     log = _log(spark, tables_dir).select("id", F.col("positive_probability").alias("score"))
