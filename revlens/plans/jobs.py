@@ -391,9 +391,8 @@ def score_and_log(spark: SparkSession, requests: DataFrame, model: md.LinearMode
     records. Records are first written to a staging table, so a failed append
     keeps the computed scores; a replay appends nothing."""
     accepted = sc.validate_requests(requests).where("accepted").select(*requests.columns)
-    if sinks.path_exists(spark, f"{log_path}/table"):
-        logged = read_log(spark, log_path).select(F.col("id").alias("request_id"))
-        accepted = accepted.join(logged, "request_id", "left_anti").select(*requests.columns)
+    logged = sinks.logged_ids(spark, accepted.select(F.col("request_id").alias("id")), f"{log_path}/table")
+    accepted = accepted.join(logged.withColumnRenamed("id", "request_id"), "request_id", "left_anti").select(*requests.columns)
     records = sc.log_records(sc.first_copy_per_request(accepted), model)
     staging = f"{log_path}/_staging/{uuid.uuid4().hex}"
     records.write.mode("errorifexists").parquet(staging)

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from revlens.sources import schemas
 
 SNAPSHOT_PREFIX = "snapshot="
+# Which ids lie on which date of a log, in blocks of so many. Spark's readers skip names with an underscore.
+ID_NOTES, ID_BLOCK = "_ids", 4096
 
 # CSV dialect that keeps quotes, commas, newlines, empty strings and nulls
 # distinguishable: RFC-4180 quote doubling, and nulls written as \N. A text that
@@ -140,6 +142,35 @@ def _require_not_null(df: DataFrame, nullable: tuple[str, ...]) -> None:
         raise ValueError(f"null values in required log columns: {broken}")
 
 
+def _blocks(ids: DataFrame) -> DataFrame:
+    return ids.select("*", F.floor(F.col("id") / ID_BLOCK).alias("id_block"))
+
+
+def dates_with_ids(spark: SparkSession, ids: DataFrame, log_path: str) -> list:
+    """The dates of the log that may hold one of ``ids``.
+
+    Every append notes which blocks of ids it brings to which date. Ids rise
+    with time, so that is a few short rows for each date.
+    """
+    notes = spark.read.schema("log_date date, id_block long").parquet(f"{log_path}/{ID_NOTES}")
+    found = notes.join(_blocks(ids.select("id")).select("id_block").distinct(), "id_block", "left_semi")
+    return [row["log_date"] for row in found.select("log_date").distinct().collect()]
+
+
+def logged_ids(spark: SparkSession, ids: DataFrame, log_path: str) -> DataFrame:
+    """Ids of the log among which all of ``ids`` are that were logged before.
+
+    Reads only the dates that may hold them, and there only row groups in the
+    range of ``ids``.
+    """
+    if not path_exists(spark, log_path):
+        return ids.select("id").limit(0)
+    low, high = ids.agg(F.min("id"), F.max("id")).first()
+    dates = dates_with_ids(spark, ids, log_path)
+    stored = spark.read.schema(schemas.PREDICTION_LOG_STORED).parquet(log_path)
+    return stored.where(F.col("log_date").isin(dates) & F.col("id").between(low, high)).select("id")
+
+
 def append_prediction_log(spark: SparkSession, records: DataFrame, log_path: str) -> dict:
     """Append log records, creating the log when it is absent.
 
@@ -150,9 +181,9 @@ def append_prediction_log(spark: SparkSession, records: DataFrame, log_path: str
     """
     records = records.select(*schemas.PREDICTION_LOG_COLUMNS).withColumn("log_date", F.to_date("timestamp"))
     _require_not_null(records.drop("log_date"), schemas.PREDICTION_LOG_NULLABLE)
-    if path_exists(spark, log_path):
-        existing = spark.read.schema(schemas.PREDICTION_LOG_STORED).parquet(log_path).select("id")
-        records = records.join(existing, "id", "left_anti")
+    records = records.join(logged_ids(spark, records, log_path), "id", "left_anti")
+    # Noted first: after a failure there may be notes without records, but never the reverse.
+    _blocks(records).select("log_date", "id_block").distinct().write.mode("append").parquet(f"{log_path}/{ID_NOTES}")
     obs = Observation("log_append")
     records.observe(obs, F.count(F.lit(1)).alias("appended")).write.mode("append").partitionBy("log_date").parquet(
         log_path

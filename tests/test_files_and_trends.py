@@ -58,6 +58,18 @@ def test_an_id_is_logged_once_across_dates(spark, tmp_path):
     assert appended == [1, 0]
 
 
+def test_an_append_reads_only_dates_that_may_hold_its_ids(spark, tmp_path):
+    log = str(tmp_path / "log")
+    for day in (1, 2, 3):
+        rows = [log_row(day * 100_000 + i, dt.datetime(2026, 12, day)) for i in range(3)]
+        sinks.append_prediction_log(spark, spark.createDataFrame(rows, schemas.PREDICTION_LOG), log)
+    ids = spark.createDataFrame([(200_001,), (200_007,), (900_000,)], "id long")
+    assert sinks.dates_with_ids(spark, ids, log) == [dt.date(2026, 12, 2)]
+    found = sinks.logged_ids(spark, ids, log)
+    assert sorted(r["id"] for r in found.collect()) == [200_001, 200_002]
+    assert "log_date" in found._jdf.queryExecution().executedPlan().toString().split("PartitionFilters")[1][:200]
+
+
 def test_word_counts_of_documents_with_digits(spark):
     now = dt.datetime(2026, 12, 1)
     log = spark.createDataFrame([log_row(1, now), log_row(2, now, n_words=2)], schemas.PREDICTION_LOG)
