@@ -3,7 +3,7 @@ words, label counts and length distributions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions import text as tx
@@ -48,8 +48,6 @@ def top_words(projected: DataFrame, n: int = 20, text_col: str = "review") -> Da
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     top = counts.orderBy(F.desc("n"), F.asc("word")).limit(int(n))
     # The ranking window sees at most n rows.
-    from pyspark.sql import Window
-
     return top.select(
         F.row_number().over(Window.orderBy(F.desc("n"), F.asc("word"))).alias("rank"), "word", "n"
     )
@@ -70,37 +68,17 @@ def label_distribution(projected: DataFrame) -> DataFrame:
     )
 
 
+MEASURES = ("n", "mean", "std", "min", "p25", "p50", "p75", "max")
+
+
+def description(measure: str) -> Column:
+    """An aggregate with count, mean, sample deviation, min, exact quartiles and max of a column."""
+    x = F.col(measure).cast("double")
+    quartiles = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    values = [F.count(x).cast("bigint"), F.avg(x), F.stddev_samp(x), F.min(x), *[quartiles[i] for i in range(3)], F.max(x)]
+    return F.struct(F.lit(measure).alias("measure"), *[v.alias(name) for v, name in zip(values, MEASURES)])
+
+
 def describe(df: DataFrame, measures: list[str]) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max per measure."""
-    aggs = []
-    for m in measures:
-        x = F.col(m).cast("double")
-        aggs += [
-            F.count(x).alias(f"{m}__n"),
-            F.avg(x).alias(f"{m}__mean"),
-            F.stddev_samp(x).alias(f"{m}__std"),
-            F.min(x).alias(f"{m}__min"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{m}__q"),
-            F.max(x).alias(f"{m}__max"),
-        ]
-    row = df.agg(*aggs)
-    return row.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(m).alias("measure"),
-                        F.col(f"{m}__n").cast("bigint").alias("n"),
-                        F.col(f"{m}__mean").alias("mean"),
-                        F.col(f"{m}__std").alias("std"),
-                        F.col(f"{m}__min").alias("min"),
-                        F.col(f"{m}__q")[0].alias("p25"),
-                        F.col(f"{m}__q")[1].alias("p50"),
-                        F.col(f"{m}__q")[2].alias("p75"),
-                        F.col(f"{m}__max").alias("max"),
-                    )
-                    for m in measures
-                ]
-            )
-        )
-    )
+    return df.agg(F.array(*map(description, measures)).alias("rows")).select(F.inline("rows"))

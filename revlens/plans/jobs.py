@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.functions import text as tx
@@ -145,36 +145,35 @@ def validate_sentences(spark: SparkSession, sentences: DataFrame, out: str) -> D
 
 def profile_report(spark: SparkSession, reviews: DataFrame) -> DataFrame:
     """``(section, metric, value)`` rows: shape, duplicates, nulls, non-ASCII
-    rows, top words, label counts, length statistics and a 5-row preview."""
+    rows, top words, label counts, length statistics and a 5-row preview.
+
+    One scan gives all single figures, one the words and one the preview.
+    """
     projected = pr.review_label_projection(reviews)
-    stats = pr.raw_text_stats(projected)
-    parts: list[DataFrame] = []
-
-    def rows(section: str, df: DataFrame, metric, value) -> DataFrame:
-        return df.select(F.lit(section).alias("section"), metric.cast("string").alias("metric"), value.cast("string").alias("value"))
-
-    shape = projected.agg(F.count(F.lit(1)).alias("n"))
-    parts.append(rows("shape", shape, F.lit("rows"), F.col("n")))
-    parts.append(rows("shape", shape, F.lit("columns"), F.lit(len(projected.columns))))
-    dup = va.duplicate_count(projected.select("review", "label"), ["review", "label"])
-    parts.append(rows("duplicates", dup, F.lit("n_duplicates"), F.col("n_duplicates")))
-    miss = va.missing_values(projected)
-    parts.append(rows("missing_values", miss, F.col("column_name"), F.col("n_null")))
-    enc = va.non_ascii_count(projected, "review")
-    parts.append(rows("non_ascii", enc, F.lit("n_non_ascii"), F.col("n_non_ascii")))
-    tw = pr.top_words(projected, 20)
-    parts.append(rows("top_words", tw, F.concat(F.col("rank").cast("string"), F.lit(":"), F.col("word")), F.col("n")))
-    ld = pr.label_distribution(projected)
-    parts.append(rows("label_distribution", ld, F.col("class_name"), F.col("n_rows")))
-    desc = pr.describe(stats, ["char_length", "word_count"])
-    for m in ("n", "mean", "std", "min", "p25", "p50", "p75", "max"):
-        parts.append(rows("lengths", desc, F.concat(F.col("measure"), F.lit(f".{m}")), F.col(m)))
+    lengths = {"char_length": F.length("review").cast("bigint"), "word_count": tx.raw_word_count("review")}
+    n = F.count(F.lit(1))
+    figures = [("shape", "rows", n), ("shape", "columns", F.lit(len(projected.columns)))]
+    # Unlike plain columns, a struct with nulls counts as a distinct value.
+    figures.append(("duplicates", "n_duplicates", n - F.count_distinct(F.struct("review", "label"))))
+    figures += [("missing_values", c, F.count_if(F.col(c).isNull())) for c in projected.columns]
+    figures.append(("non_ascii", "n_non_ascii", F.count_if(tx.is_non_ascii("review"))))
+    figures += [("label_distribution", name, F.count_if(F.col("label") == label)) for label, name in pr.CLASS_NAMES]
+    counted = projected.withColumns(lengths).agg(
+        *[value.cast("string").alias(f"f{i}") for i, (_, _, value) in enumerate(figures)], *[pr.description(m).alias(m) for m in lengths]
+    )
+
+    def row(section: str, metric: str, value) -> Column:
+        return F.struct(F.lit(section).alias("section"), F.lit(metric).alias("metric"), value.cast("string").alias("value"))
+
+    rows = [row(section, metric, F.col(f"f{i}")) for i, (section, metric, _) in enumerate(figures)]
+    rows += [row("lengths", f"{m}.{name}", F.col(m)[name]) for m in lengths for name in pr.MEASURES]
+    words = pr.top_words(projected, 20)
     preview = projected.orderBy(F.asc_nulls_first("review_id"), F.asc_nulls_first("review")).limit(5)
-    parts.append(rows("preview", preview, F.coalesce(F.col("review_id"), F.lit("")), F.col("review")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return (
+        counted.select(F.inline(F.array(*rows)))
+        .union(words.select(F.lit("top_words"), F.concat_ws(":", "rank", "word"), F.col("n").cast("string")))
+        .union(preview.select(F.lit("preview"), F.coalesce("review_id", F.lit("")), "review"))
+    )
 
 
 # --- training ------------------------------------------------------------------------------
