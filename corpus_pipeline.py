@@ -14,10 +14,19 @@ from revlens.llm.texts import saved
 from revlens.session import new_work_dir
 
 
+def without(docs: DataFrame, dropped: DataFrame, folder: str) -> DataFrame:
+    """The documents whose id is not among those of ``dropped``.
+
+    These ids are written first. Their size is then known when the join is
+    planned, and only where they are many must the texts be shuffled.
+    """
+    return docs.join(saved(dropped.select("doc_id"), folder), "doc_id", "left_anti").select(docs.columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are far from every language learned from the labelled ones."""
     found = language_id.identify(docs, language_id.fit(docs.where(~queries.held_out())))
-    return docs.join(found.where("rejected").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, found.where("rejected"), new_work_dir(spark, "pipeline-rejected"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,7 +43,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
     found = decontaminate.find_leaks(docs, queries.read(spark, tables_dir, "benchmark"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, found.where("n_hit > 0"), new_work_dir(spark, "pipeline-leaks"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
