@@ -48,3 +48,9 @@ def build_feature_set(reviews: DataFrame) -> DataFrame:
 def labelled_features(features: DataFrame, label_col: str = "sentiment") -> DataFrame:
     """Feature rows usable for training: label 0 or 1."""
     return features.where(F.col(label_col).isin(0, 1))
+
+
+def evaluation_documents(reviews: DataFrame) -> DataFrame:
+    """``(clean_doc, label)`` of every review labelled 0 or 1, repeated and empty ones included."""
+    docs = prepare_documents(reviews, keep=()).withColumn("label", tx.label_to_long("sentiment"))
+    return docs.where(F.col("label").isin(0, 1)).select("clean_doc", "label")

@@ -41,6 +41,33 @@ class LinearModel:
         return vz.linear_scores(docs, keys, self.terms, self.intercept, self.n_terms, self.ngram_max, doc_col)
 
 
+def score_versions(docs: DataFrame, keys: list[str], models: list, model_terms: DataFrame) -> DataFrame:
+    """Score documents by several deployed models in one pass.
+
+    ``models`` are rows with ``model_version``, ``intercept`` and
+    ``ngram_max``. Returns ``keys`` and ``probabilities``, an array in the
+    order of ``models``; ``keys`` must identify a document.
+    """
+    n_words = F.size(F.split("term", " "))
+    usable = F.lit(False)
+    for m in models:
+        usable = usable | ((F.col("model_version") == m["model_version"]) & (n_words <= m["ngram_max"]))
+    terms = model_terms.where(usable).groupBy("model_version", "term").agg(
+        F.first("idf").alias("idf"), F.first("weight").alias("weight")
+    )
+    longest = max(m["ngram_max"] for m in models)
+    values = vz.known_term_values(docs, keys, terms, terms.count(), ngram_max=longest, outer=True)
+    sums = []
+    for i, m in enumerate(models):
+        own = F.col("model_version") == m["model_version"]
+        sums.append(F.sum(F.when(own, F.col("raw") * F.col("weight"))).alias(f"_dot{i}"))
+        sums.append(F.sum(F.when(own, F.col("raw") * F.col("raw"))).alias(f"_sq{i}"))
+    odds = [
+        m["intercept"] + F.coalesce(F.try_divide(F.col(f"_dot{i}"), F.sqrt(f"_sq{i}")), F.lit(0.0)) for i, m in enumerate(models)
+    ]
+    return values.groupBy(*keys).agg(*sums).select(*keys, F.array(*[1.0 / (1.0 + F.exp(-x)) for x in odds]).alias("probabilities"))
+
+
 def load_production_model(models: DataFrame, model_terms: DataFrame) -> LinearModel:
     """The deployed model whose stage is ``production``, read once per job.
 

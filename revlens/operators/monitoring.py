@@ -174,6 +174,49 @@ def decision_column(n_signals: Column) -> Column:
     )
 
 
+def daily_drift(baseline: DataFrame, log: DataFrame) -> DataFrame:
+    """Drift figures and retraining signals of each UTC date of the log, to see when drift began.
+
+    Rows are first summed per date and label. All else works on these sums, so
+    a date that holds most of the log is no burden. Rows without a timestamp
+    form one group of their own.
+    """
+    # One row of moments reaches the driver.
+    train = moments(baseline).first().asDict()
+    means = (*DRIFT_FEATURES, "confidence", "positive_probability")
+    date = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))
+    per_label = log.groupBy(date.alias("log_date"), "sentiment").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(F.col(c).cast("decimal(28,12)")).alias(f"{c}__sum") for c in means],
+        *[F.count(c).alias(f"{c}__n") for c in means],
+    )
+    days = per_label.groupBy("log_date").agg(
+        F.sum("n").alias("n_log"),
+        (100.0 * F.max("n") / F.sum("n")).alias("top_class_pct"),
+        *[(F.sum(f"{c}__sum").cast("double") / F.sum(f"{c}__n")).alias(c) for c in means],
+    )
+
+    def shift(feature: str) -> Column:
+        mean, deviation = (F.lit(train[f"{feature}__{m}"]).cast("double") for m in ("mean", "std"))
+        return F.abs(F.col(feature) - mean) / (deviation + 1e-9)
+
+    figures = days.select(
+        "log_date", "n_log", shift("oov_rate").alias("oov_shift"), shift("n_words").alias("words_shift"),
+        shift("n_chars").alias("chars_shift"), F.col("oov_rate").alias("mean_oov"), F.col("confidence").alias("mean_confidence"),
+        F.col("positive_probability").alias("mean_p_positive"), "top_class_pct",
+    )
+    fired = (
+        F.col("oov_shift") > SHIFT_THRESHOLD,
+        F.col("mean_oov") > HIGH_OOV,
+        F.col("words_shift") > SHIFT_THRESHOLD,
+        F.col("mean_confidence") < LOW_MEAN_CONFIDENCE,
+        F.col("top_class_pct") > CLASS_MIX_LIMIT,
+    )
+    signals = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in zip(SIGNALS, fired)]))
+    counted = figures.withColumn("signals", signals).withColumn("n_signals", F.size("signals").cast("bigint"))
+    return counted.withColumn("decision", decision_column(F.col("n_signals")))
+
+
 # --- log analytics ------------------------------------------------------------
 
 

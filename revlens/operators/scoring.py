@@ -6,10 +6,11 @@ frozen model with a broadcast join, build responses, and project log records.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions import text as tx
+from revlens.operators import vectorize as vz
 from revlens.operators.models import LinearModel
 
 MAX_TEXT_CHARS = 5000
@@ -149,6 +150,23 @@ def predict_batches(requests: DataFrame, model: LinearModel, cap: int = MAX_BATC
     )
 
 
+def explain_predictions(requests: DataFrame, model: LinearModel, k: int = 5) -> DataFrame:
+    """The ``k`` terms that moved each accepted request's prediction most.
+
+    A positive ``contribution`` argues for a positive review. The intercept
+    plus the contributions of all known terms is the log-odds of the predicted
+    probability. Ties go to the term that sorts first; a request without known
+    terms has no row.
+    """
+    accepted = validate_requests(requests).where("accepted").select(*requests.columns)
+    docs = first_copy_per_request(accepted).select("request_id", tx.prepared_document("title", "review_text").alias("clean_doc"))
+    values = vz.tfidf_values(docs, ["request_id"], model.terms, model.n_terms, "clean_doc", model.ngram_max, "request_id")
+    moved = values.select("request_id", "term", (F.col("weight") * F.col("tfidf")).alias("contribution"))
+    strongest = Window.partitionBy("request_id").orderBy(F.abs("contribution").desc(), "term")
+    ranked = moved.withColumn("rank", F.row_number().over(strongest).cast("bigint")).where(F.col("rank") <= k)
+    return ranked.select("request_id", "rank", "term", "contribution")
+
+
 def acceptance_report(cases: DataFrame, model: LinearModel) -> DataFrame:
     """Score labelled cases; a refused case fails. One summary row."""
     checked = validate_requests(cases)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from revlens.functions import text as tx
 from revlens.operators import evaluate as ev
 from revlens.operators import features as fe
+from revlens.operators import latency as la
 from revlens.operators import models as md
 from revlens.operators import monitoring as mo
 from revlens.operators import profile as pr
@@ -332,6 +333,48 @@ def retraining_run(spark: SparkSession, reviews: DataFrame, models: DataFrame, m
     return spark.read.parquet(f"{out}/candidate_and_production")
 
 
+EVIDENCE_SCHEMA = (
+    "model_version string, stage string, n_rows bigint, roc_auc double, production_roc_auc double, f1_score double, "
+    "production_f1_score double, n_fixed bigint, n_broken bigint"
+)
+
+
+def promotion_evidence(spark: SparkSession, reviews: DataFrame, models: DataFrame, model_terms: DataFrame, out: str) -> DataFrame:
+    """Judge every other deployed version against production on the same labelled reviews.
+
+    ``n_fixed`` counts reviews that only the version labels rightly,
+    ``n_broken`` those that only production does. The reviews are scored once
+    for all versions. The evidence is written under ``out`` and nothing is
+    promoted: that is left to a person.
+    """
+    # One row for each deployed version.
+    deployed = models.select("model_version", "stage", "intercept", "ngram_max").distinct().orderBy("model_version").collect()
+    current = [i for i, m in enumerate(deployed) if m["stage"] == "production"]
+    if len(current) != 1:
+        raise ValueError(f"expected exactly one production model, found {len(current)}")
+    docs = vz.with_row_key(fe.evaluation_documents(reviews))
+    md.score_versions(docs, [vz.ROW_KEY, "label"], deployed, model_terms).write.mode("errorifexists").parquet(f"{out}/scores")
+    scores = spark.read.parquet(f"{out}/scores")
+
+    def right(i: int) -> Column:
+        return (F.col("probabilities")[i] > 0.5) == (F.col("label") == 1)
+
+    def measured(i: int) -> dict:
+        p = F.col("probabilities")[i]
+        return _metrics(scores.select(F.col("label").alias("sentiment"), p.alias("positive_probability"), (p > 0.5).cast("bigint").alias("predicted")))
+
+    now, rows = measured(current[0]), []
+    for i, m in enumerate(deployed):
+        if i == current[0]:
+            continue
+        new, old = right(i), right(current[0])
+        changed = scores.agg(F.count_if(new & ~old).alias("fixed"), F.count_if(old & ~new).alias("broken")).first()
+        its = measured(i)
+        rows.append((m["model_version"], m["stage"], its["n_rows"], its["roc_auc"], now["roc_auc"], its["f1_score"], now["f1_score"], *changed))
+    spark.createDataFrame(rows, EVIDENCE_SCHEMA).write.mode("errorifexists").parquet(f"{out}/evidence")
+    return spark.read.schema(EVIDENCE_SCHEMA).parquet(f"{out}/evidence")
+
+
 # --- model store -------------------------------------------------------------------------------
 
 
@@ -405,6 +448,20 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     return sinks.read_prediction_log(spark, f"{log_path}/table")
 
 
+def fill_log_latency(spark: SparkSession, log_path: str, times: DataFrame, out: str) -> DataFrame:
+    """Complete a log with measured scoring times, so that latency reports cover it.
+
+    Writes a snapshot of the completed log and one of the ids still without a
+    latency under ``out``; the log itself stays as it is, and a second run
+    gives the same snapshots. Returns the completed log.
+    """
+    filled = la.fill_latency(read_log(spark, log_path), times).withColumn("log_date", F.to_date("timestamp"))
+    sinks.write_snapshot(filled, f"{out}/log", partition_by=["log_date"])
+    log = sinks.read_snapshot(spark, f"{out}/log", schemas.PREDICTION_LOG_STORED).drop("log_date")
+    sinks.write_snapshot(log.where(F.col("latency_ms").isNull()).select("id", "timestamp"), f"{out}/untimed")
+    return log
+
+
 def upsert_log(spark: SparkSession, log: DataFrame, log_path: str) -> dict:
     """Merge log rows into a table keyed by id; ids already present are kept."""
     return sinks.append_prediction_log(spark, mo.dedup_by_id(log), f"{log_path}/table")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from revlens.functions import text as tx
 from revlens.operators import evaluate as ev
 from revlens.operators import features as fe
+from revlens.operators import latency as la
 from revlens.operators import models as md
 from revlens.operators import monitoring as mo
 from revlens.operators import profile as pr
@@ -309,6 +310,12 @@ def retraining_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.retraining_run(spark, _reviews(spark, tables_dir), models, terms, new_work_dir(spark, "retraining"))
 
 
+def promotion_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every other deployed version beside production on the same labelled reviews, for whoever decides on a promotion."""
+    models, terms = read_table(spark, tables_dir, "deployed_models"), read_table(spark, tables_dir, "model_terms")
+    return jobs.promotion_evidence(spark, _reviews(spark, tables_dir), models, terms, new_work_dir(spark, "promotion"))
+
+
 def minmax_score_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Min-max scaled logged probabilities, the fallback score."""
     log = _log(spark, tables_dir).select("id", F.col("positive_probability").alias("score"))
@@ -318,8 +325,7 @@ def minmax_score_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deployed_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion counts, class-1 metrics and exact AUC of the production model."""
     model = _production(spark, tables_dir)
-    docs = fe.prepare_documents(_reviews(spark, tables_dir), keep=())
-    docs = vz.with_row_key(docs.withColumn("label", tx.label_to_long("sentiment")).where(F.col("label").isin(0, 1)))
+    docs = vz.with_row_key(fe.evaluation_documents(_reviews(spark, tables_dir)))
     scored = model.score(docs, [vz.ROW_KEY, "label"]).withColumn(
         "predicted", (F.col("positive_probability") > 0.5).cast("bigint")
     ).cache()
@@ -406,6 +412,23 @@ def score_and_log_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_log(spark, out)
 
 
+def fill_log_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score and log the requests, then complete the log with the measured scoring times."""
+    out, times = new_work_dir(spark, "log_latency"), read_table(spark, tables_dir, "scoring_times")
+    jobs.score_and_log(spark, _requests(spark, tables_dir), _production(spark, tables_dir), out)
+    return jobs.fill_log_latency(spark, out, times, f"{out}/timed").select("id", "timestamp", "latency_ms")
+
+
+def batch_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time that each batch call took, from the start of its first review to the end of its last."""
+    return la.batch_latency(_requests(spark, tables_dir), read_table(spark, tables_dir, "scoring_times"))
+
+
+def explain_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five terms that moved each request's predicted sentiment most."""
+    return sc.explain_predictions(_requests(spark, tables_dir), _production(spark, tables_dir))
+
+
 def acceptance_test_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the hand-labelled acceptance cases and summarise the run."""
     return sc.acceptance_report(read_table(spark, tables_dir, "acceptance_cases"), _production(spark, tables_dir))
@@ -515,6 +538,12 @@ def retraining_decision(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.drift_summary(spark, baseline, _log(spark, tables_dir))["decision"]
 
 
+def log_daily_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drift figures, signals and advice per date of the log, to see when drift began."""
+    baseline = jobs.training_baseline(fe.build_feature_set(_reviews(spark, tables_dir)), _production(spark, tables_dir))
+    return mo.daily_drift(baseline, _log(spark, tables_dir))
+
+
 def drift_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drift job: feature table and log in, drift report and advice out."""
     out = new_work_dir(spark, "drift")

@@ -46,6 +46,8 @@ REVIEW_REQUESTS = _schema(
     ("traffic_batch", S),
 )
 
+SCORING_TIMES = _schema(("request_id", L), ("started_at", TS), ("ended_at", TS))
+
 PREDICTION_LOG = _schema(
     ("id", L),
     ("timestamp", TS),
@@ -99,6 +101,7 @@ TABLE_SCHEMAS = {
     "product_reviews": PRODUCT_REVIEWS,
     "labelled_sentences": LABELLED_SENTENCES,
     "review_requests": REVIEW_REQUESTS,
+    "scoring_times": SCORING_TIMES,
     "prediction_log": PREDICTION_LOG,
     "acceptance_cases": ACCEPTANCE_CASES,
     "model_terms": MODEL_TERMS,

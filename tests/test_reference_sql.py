@@ -8,7 +8,7 @@ import pytest
 from revlens.plans import queries, reference_sql
 from tests.conftest import assert_rows_close, normalize, rows_of, sort_key
 
-TABLES = ("product_reviews", "labelled_sentences", "review_requests", "prediction_log", "acceptance_cases",
+TABLES = ("product_reviews", "labelled_sentences", "review_requests", "scoring_times", "prediction_log", "acceptance_cases",
           "model_terms", "deployed_models")
 
 
