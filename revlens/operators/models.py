@@ -8,14 +8,17 @@ an intercept, so scoring, OOV, storage and streaming share one path.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revlens.functions import term_batches as tb
 from revlens.operators import vectorize as vz
 from revlens.sources.tables import production_model
 
@@ -114,22 +117,24 @@ def _class_counts(train: DataFrame, label_col: str) -> dict[int, int]:
     return {int(r[0]): int(r[1]) for r in train.groupBy(label_col).count().collect()}
 
 
-def document_vectors(
-    docs: DataFrame, keys: list[str], vocab: DataFrame, n_terms: int, doc_col: str = "clean_doc", ngram_max: int = 1
-) -> DataFrame:
+def document_vectors(docs: DataFrame, keys: list[str], vocab: DataFrame, doc_col: str = "clean_doc", ngram_max: int = 1) -> DataFrame:
     """``keys + (indices, values)``: each document's TF-IDF vector in sparse form.
 
-    ``keys`` must identify a document. Indices are the vocabulary's term ids in
-    rising order; a document without known terms has none. Written once, the
-    table serves every model over this vocabulary.
+    Indices are the vocabulary's term ids in rising order; a document without
+    known terms has none. Written once, the table serves every model over this
+    vocabulary. The vocabulary, which is as long as a model's weights, goes to
+    every task, so documents are vectorised where they lie, without a shuffle.
     """
-    vals = vz.known_term_values(docs, keys, vocab.select("term", "term_id", "idf"), n_terms, doc_col, ngram_max, outer=True)
-    known = F.when(F.col("term_id").isNotNull(), F.struct(F.col("term_id").cast("int").alias("i"), F.col("raw").alias("v")))
-    per_doc = vals.groupBy(*keys).agg(F.array_sort(F.collect_list(known)).alias("iv"))
-    per_doc = per_doc.withColumn("norm", F.sqrt(F.aggregate("iv", F.lit(0.0), lambda acc, x: acc + x["v"] * x["v"])))
-    return per_doc.select(
-        *keys, F.transform("iv", lambda x: x["i"]).alias("indices"), F.transform("iv", lambda x: x["v"] / F.col("norm")).alias("values")
-    )
+    known = vocab.select("term", "term_id", "idf").toArrow().sort_by("term_id")
+
+    def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in tb.slices(batch, len(keys)):
+                vectors = tb.tfidf_arrays(part.column(len(keys)), ngram_max, known)
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(keys)], *vectors], [*keys, "indices", "values"])
+
+    vector = [T.StructField("indices", T.ArrayType(T.IntegerType())), T.StructField("values", T.ArrayType(T.DoubleType()))]
+    return docs.select(*keys, doc_col).mapInArrow(vectorise, T.StructType([*docs.select(*keys).schema, *vector]))
 
 
 def mllib_vector(n_terms: int) -> Column:
@@ -164,7 +169,7 @@ def train_naive_bayes(
 ) -> tuple[DataFrame, float]:
     """Multinomial naive Bayes on the TF-IDF values of ``train``'s documents; see :func:`fit_naive_bayes`."""
     docs = vz.with_row_key(train.select(doc_col, label_col))
-    vectors = document_vectors(docs, [vz.ROW_KEY, label_col], vocab, n_terms, doc_col, ngram_max)
+    vectors = document_vectors(docs, [vz.ROW_KEY, label_col], vocab, doc_col, ngram_max)
     return fit_naive_bayes(vectors, vocab, n_terms, label_col, alpha, _class_counts(train, label_col))
 
 
@@ -214,7 +219,7 @@ def train_logistic_regression(
 ) -> tuple[DataFrame, float]:
     """Logistic regression on the TF-IDF values of ``train``'s documents; see :func:`fit_logistic_regression`."""
     docs = vz.with_row_key(train.select(doc_col, label_col))
-    vectors = document_vectors(docs, [vz.ROW_KEY, label_col], vocab, n_terms, doc_col, ngram_max)
+    vectors = document_vectors(docs, [vz.ROW_KEY, label_col], vocab, doc_col, ngram_max)
     return fit_logistic_regression(vectors, vocab, n_terms, label_col, C, _class_counts(train, label_col))
 
 

@@ -6,13 +6,20 @@ matched against the vocabulary with a broadcast hash join, whose size is
 bounded by the model's term cap. Per-document sums then collapse back to one
 row per document with a map-side partial aggregate, so the only shuffle
 carries one small row per document.
+
+Vocabularies are fitted on whole Arrow batches (``term_batches``): a task sends
+on each term once per batch with its counts, not once per document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.functions import term_batches as tb
 from revlens.functions import text as tx
 
 ROW_KEY = "_row"
@@ -67,11 +74,14 @@ def fit_vocabulary(
     """
     if n_docs is None:
         n_docs = docs.count()
-    counts = (
-        _exploded_term_counts(docs, [], doc_col, ngram_max, outer=False)
-        .groupBy("term")
-        .agg(F.sum("tf").alias("cf"), F.count(F.lit(1)).alias("df"))
-    )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in tb.slices(batch, 0):
+                yield from tb.term_frequencies(part.column(0), ngram_max)
+
+    found = docs.select(doc_col).mapInArrow(count, "term string, cf long, df long")
+    counts = found.groupBy("term").agg(F.sum("cf").alias("cf"), F.sum("df").alias("df"))
     kept = counts.where(F.col("df") >= min_df).orderBy(F.desc("cf"), F.asc("term")).limit(int(max_features))
     # The window below sees at most max_features rows.
     return kept.select(

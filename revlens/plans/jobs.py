@@ -202,7 +202,7 @@ def stored_vectors(split: DataFrame, keys: list[str], ngram_max: int, max_featur
     vocab = spark.read.parquet(f"{out}/vocabulary")
     keep = [vz.ROW_KEY, *keys, "sentiment", "is_test"]
     docs = vz.with_row_key(split.select(*keys, "sentiment", "is_test", "clean_doc"))
-    md.document_vectors(docs, keep, vocab, max_features, "clean_doc", ngram_max).write.parquet(f"{out}/vectors")
+    md.document_vectors(docs, keep, vocab, "clean_doc", ngram_max).write.parquet(f"{out}/vectors")
     return vocab, spark.read.parquet(f"{out}/vectors")
 
 
@@ -227,9 +227,14 @@ def _score_test_rows(model: md.LinearModel, vectors: DataFrame, vocab: DataFrame
 
 
 def holdout_predictions(rows: DataFrame, out: str, model_type: str = "naive_bayes") -> DataFrame:
-    """Split, fit on the training part only, predict the test part."""
+    """Split, fit on the training part only, predict the test part.
+
+    The rows are written first, since every step reads them and cleaning texts takes longest.
+    """
     if model_type not in md.MODEL_TYPES:
         raise ValueError(f"unknown model type {model_type!r}")
+    rows.write.parquet(f"{out}/rows")
+    rows = rows.sparkSession.read.schema(rows.schema).parquet(f"{out}/rows")
     split = sp.stratified_split(rows, "sentiment", TEST_SHARE, SEED)
     vocab, vectors = stored_vectors(split, ["review_id"], 2, 20000, out)
     model = fit_linear_model(vectors, vocab, model_type, {"alpha": 1.0, "C": 1.0}, 2, 20000)
