@@ -168,8 +168,7 @@ def train_naive_bayes(
     doc_col: str = "clean_doc",
 ) -> tuple[DataFrame, float]:
     """Multinomial naive Bayes on the TF-IDF values of ``train``'s documents; see :func:`fit_naive_bayes`."""
-    docs = vz.with_row_key(train.select(doc_col, label_col))
-    vectors = document_vectors(docs, [vz.ROW_KEY, label_col], vocab, doc_col, ngram_max)
+    vectors = document_vectors(train, [label_col], vocab, doc_col, ngram_max)
     return fit_naive_bayes(vectors, vocab, n_terms, label_col, alpha, _class_counts(train, label_col))
 
 
@@ -218,8 +217,7 @@ def train_logistic_regression(
     doc_col: str = "clean_doc",
 ) -> tuple[DataFrame, float]:
     """Logistic regression on the TF-IDF values of ``train``'s documents; see :func:`fit_logistic_regression`."""
-    docs = vz.with_row_key(train.select(doc_col, label_col))
-    vectors = document_vectors(docs, [vz.ROW_KEY, label_col], vocab, doc_col, ngram_max)
+    vectors = document_vectors(train, [label_col], vocab, doc_col, ngram_max)
     return fit_logistic_regression(vectors, vocab, n_terms, label_col, C, _class_counts(train, label_col))
 
 

@@ -140,3 +140,18 @@ def test_terms_are_not_moved_for_their_norm(spark, train):
     # What is dealt by the row key are documents, and nothing lies between the terms and their window.
     above = plan[: plan.index("Generate")]
     assert "Window" in above and "hashpartitioning(_row" not in above
+
+
+def test_training_rows_need_no_keys(spark, train, monkeypatch):
+    """Repeated documents count each time, though nothing tells them apart."""
+    vocab = vz.fit_vocabulary(train, ngram_max=1, min_df=2, max_features=5000).cache()
+    monkeypatch.setattr(vz, "with_row_key", None)
+    terms, intercept = md.train_naive_bayes(train.union(train.where("sentiment = 1")), vocab, 5000)
+    sums = {r["term"]: (r["theta_0"], r["theta_1"]) for r in terms.collect()}
+    assert intercept == pytest.approx(math.log(2))
+    # "good good value" and "good fit", twice each; every idf is the same.
+    a, b = 1 + math.log(2), 1 / math.sqrt(2)
+    good, value = a / math.hypot(a, 1), 1 / math.hypot(a, 1)
+    total = 2 * (good + value + 2 * b) + 4
+    assert sums["good"][1] == pytest.approx(math.log((2 * (good + b) + 1) / total))
+    assert sums["bad"][1] == pytest.approx(math.log(1 / total))
